@@ -237,3 +237,34 @@ REJECT_REPORT_SQL = (
   WHERE NOT coalesce(complete AND first_year <= 2024 AND service_id IS NOT NULL
     AND sq IS NOT NULL AND NOT isnan(sq) AND pop IS NOT NULL, false)"""
 )
+
+
+def clean_columns_of(df: DataFrame, max_year: int = 2024) -> tuple[list[Column], Column]:
+    """Cleaned served columns of raw-shaped rows, and whether the row survives.
+
+    For rows that are not dropped, but only marked: used where a raw
+    record must be validated in place (for example inside a change feed).
+    """
+    year = extract_year(F.col("maintenance_year"), max_year).cast("bigint")
+    square = parse_double(F.col("square"))
+    population = parse_int(F.col("population"))
+    service = parse_int(F.col("communal_service_id"))
+    ok = (
+        is_complete(df, RAW_COLUMNS)
+        & year.isNotNull()
+        & service.isNotNull()
+        & square.isNotNull()
+        & ~F.isnan(square)
+        & population.isNotNull()
+    )
+    values = {
+        "square": square,
+        "population": population,
+        "communal_service_id": service,
+        "maintenance_year": year,
+    }
+    cols = [
+        (values[f.name] if f.name in values else F.col(f.name)).cast(f.dataType).alias(f.name)
+        for f in CLEAN_SCHEMA.fields
+    ]
+    return cols, F.coalesce(ok, F.lit(False))
