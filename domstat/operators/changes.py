@@ -232,3 +232,47 @@ def apply_changes(base: DataFrame, winners: DataFrame) -> DataFrame:
 def apply_change_feed(base: DataFrame, changes: DataFrame, max_year: int = 2024) -> DataFrame:
     """The clean table after merging the whole change feed into it."""
     return apply_changes(base, latest_valid_changes(changes, max_year))
+
+
+# DuckDB SQL stating the change-feed results over a view ``house_changes``.
+_OPS_SQL = (
+    "ops AS (SELECT DISTINCT ON (change_id) change_id, house_id, changed_at, received_at, "
+    "CASE WHEN lower(trim(op, ' \t\n\r')) = 'upsert' THEN 'update' ELSE lower(trim(op, ' \t\n\r')) END AS op "
+    "FROM house_changes)"
+)
+CURRENT_BUILDINGS_FROM_FEED_SQL = (
+    "WITH " + _OPS_SQL + ", v AS (SELECT * FROM ops WHERE op IN ('insert', 'update', 'delete')), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY house_id ORDER BY changed_at DESC, change_id DESC) AS rn FROM v) "
+    "SELECT house_id, change_id, changed_at, op, op = 'delete' AS deleted FROM r WHERE rn = 1"
+)
+LATE_CHANGES_SQL = (
+    "WITH " + _OPS_SQL + " SELECT change_id, house_id, "
+    "CAST(floor((epoch_us(received_at) - epoch_us(changed_at)) / 1000000.0) AS BIGINT) AS delay_seconds "
+    "FROM ops WHERE received_at > changed_at + INTERVAL 24 HOURS"
+)
+HOUSE_CHANGE_HISTORY_SQL = (
+    "WITH " + _OPS_SQL + ", v AS (SELECT * FROM ops WHERE op IN ('insert', 'update', 'delete')), "
+    "h AS (SELECT *, lead(changed_at) OVER (PARTITION BY house_id ORDER BY changed_at, change_id) AS valid_to FROM v) "
+    "SELECT house_id, change_id, changed_at AS valid_from, valid_to, valid_to IS NULL AS is_current "
+    "FROM h WHERE op <> 'delete'"
+)
+OUT_OF_ORDER_CHANGES_SQL = (
+    "WITH " + _OPS_SQL + " SELECT a.change_id, a.house_id, count(*)::BIGINT AS n_overtaking "
+    "FROM ops a JOIN ops b ON a.house_id = b.house_id "
+    "AND (b.changed_at > a.changed_at OR (b.changed_at = a.changed_at AND b.change_id > a.change_id)) "
+    "AND b.received_at < a.received_at GROUP BY a.change_id, a.house_id"
+)
+CHANGE_ACTIVITY_BY_REGION_SQL = (
+    "WITH d AS (SELECT DISTINCT ON (change_id) change_id, CAST(changed_at AS DATE) AS change_date, "
+    "record.region AS region FROM house_changes WHERE record IS NOT NULL AND record.region IS NOT NULL) "
+    "SELECT change_date, region, count(*)::BIGINT AS n_changes FROM d GROUP BY 1, 2"
+)
+CHANGES_PER_HOUR_SQL = (
+    "WITH d AS (SELECT DISTINCT ON (change_id) change_id, changed_at, received_at, "
+    "CASE WHEN lower(trim(op, ' \t\n\r')) = 'upsert' THEN 'update' "
+    "WHEN lower(trim(op, ' \t\n\r')) IN ('insert', 'update', 'delete') THEN lower(trim(op, ' \t\n\r')) "
+    "ELSE 'unknown' END AS op FROM house_changes), "
+    "w AS (SELECT date_trunc('hour', changed_at) AS window_start, op, received_at FROM d) "
+    "SELECT window_start, op, count(*)::BIGINT AS n_changes FROM w "
+    "WHERE received_at <= window_start + INTERVAL 25 HOURS GROUP BY 1, 2"
+)

@@ -82,3 +82,41 @@ def canonical_region(clean: DataFrame, regions: DataFrame) -> DataFrame:
 def normalized_top_regions(clean: DataFrame, regions: DataFrame, k: int = 10) -> DataFrame:
     """The k regions with the most buildings after mapping spelling variants."""
     return top_groups(canonical_region(clean.select("region"), regions), "region", k)
+
+
+def _over_clean(body: str) -> str:
+    from domstat.operators.cleaning import PARSED_RECORDS_SQL
+
+    return "WITH " + PARSED_RECORDS_SQL + ", " + body
+
+
+# DuckDB SQL stating the directory joins over views of the input tables.
+TOP_SERVICE_COMPANIES_SQL = _over_clean(
+    "t AS (SELECT communal_service_id, count(*)::BIGINT AS count FROM clean GROUP BY 1 "
+    "ORDER BY count DESC, communal_service_id LIMIT 10) "
+    "SELECT t.communal_service_id, s.company_name, t.count FROM t "
+    "LEFT JOIN service_companies s ON s.company_id = t.communal_service_id "
+    "ORDER BY t.count DESC, t.communal_service_id"
+)
+ORPHAN_SERVICE_IDS_SQL = _over_clean(
+    "t AS (SELECT communal_service_id, count(*)::BIGINT AS n_buildings FROM clean GROUP BY 1) "
+    "SELECT * FROM t WHERE communal_service_id NOT IN (SELECT company_id FROM service_companies)"
+)
+_ALIASES_SQL = (
+    "aliases AS (SELECT alias, CASE WHEN count(DISTINCT region_id) = 1 THEN min(region_name) END AS canonical_name "
+    "FROM (SELECT region_id, region_name, unnest(aliases) AS alias FROM region_directory) "
+    "WHERE alias IS NOT NULL GROUP BY alias)"
+)
+REGION_NAME_VARIANTS_SQL = (
+    "WITH "
+    + _ALIASES_SQL
+    + ", t AS (SELECT region, count(*)::BIGINT AS n_rows FROM house_records WHERE region IS NOT NULL GROUP BY 1) "
+    "SELECT t.region, a.canonical_name, t.n_rows FROM t LEFT JOIN aliases a ON a.alias = t.region "
+    "WHERE t.region NOT IN (SELECT region_name FROM region_directory)"
+)
+NORMALIZED_TOP_REGIONS_SQL = _over_clean(
+    _ALIASES_SQL
+    + ", m AS (SELECT CASE WHEN c.region IN (SELECT region_name FROM region_directory) THEN c.region "
+    "ELSE coalesce(a.canonical_name, c.region) END AS region FROM clean c LEFT JOIN aliases a ON a.alias = c.region) "
+    "SELECT region, count(*)::BIGINT AS count FROM m GROUP BY region ORDER BY count DESC, region LIMIT 10"
+)

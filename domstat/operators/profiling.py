@@ -106,3 +106,66 @@ def unparseable_values(raw: DataFrame, k: int = 20, max_year: int = 2024) -> Dat
     )
     w = Window.partitionBy("column_name").orderBy(F.desc("n_rows"), F.asc("raw_value"))
     return counts.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k).drop("_rn")
+
+
+def _with_parsed(body: str) -> str:
+    from domstat.operators.cleaning import PARSED_RECORDS_SQL
+
+    return "WITH " + PARSED_RECORDS_SQL + ", " + body
+
+
+# DuckDB SQL stating the profiles over a view ``house_records``.
+COLUMN_COMPLETENESS_SQL = (
+    "SELECT name AS column_name, n AS n_rows, n_null, n_blank FROM (SELECT count(*)::BIGINT AS n, "
+    + ", ".join(
+        f"count_if({c} IS NULL)::BIGINT AS {c}_null, "
+        + (
+            f"count_if(regexp_full_match({c}, '[\\s\\x{{0b}}\\x{{a0}}\\x{{1680}}\\x{{2000}}-\\x{{200a}}\\x{{2028}}\\x{{2029}}\\x{{202f}}\\x{{205f}}\\x{{3000}}\\x{{85}}]*'))::BIGINT AS {c}_blank"
+            if c not in ("house_id", "latitude", "longitude")
+            else (f"count_if(isnan({c}))::BIGINT AS {c}_blank" if c != "house_id" else f"0::BIGINT AS {c}_blank")
+        )
+        for c in [
+            "house_id", "latitude", "longitude", "population", "square", "region", "locality_name",
+            "address", "full_address", "communal_service_id", "description", "maintenance_year",
+        ]
+    )
+    + " FROM house_records) t, LATERAL (VALUES "
+    + ", ".join(
+        f"('{c}', {c}_null, {c}_blank)"
+        for c in [
+            "house_id", "latitude", "longitude", "population", "square", "region", "locality_name",
+            "address", "full_address", "communal_service_id", "description", "maintenance_year",
+        ]
+    )
+    + ") v(name, n_null, n_blank)"
+)
+
+COORDINATE_ANOMALIES_SQL = """
+SELECT kind, count(*)::BIGINT AS n_rows FROM (
+  SELECT CASE
+    WHEN latitude IS NULL OR longitude IS NULL OR isnan(latitude) OR isnan(longitude) THEN 'missing'
+    WHEN latitude = 0 AND longitude = 0 THEN 'zero'
+    WHEN latitude < -90 OR latitude > 90 OR longitude < -180 OR longitude > 180 THEN 'out_of_range'
+  END AS kind FROM house_records) WHERE kind IS NOT NULL GROUP BY kind
+"""
+
+YEAR_TEXT_FORMS_SQL = _with_parsed(
+    "f AS (SELECT CASE WHEN raw_year IS NULL THEN 'null' WHEN starts_with(raw_year, 'до') THEN 'open_ended' "
+    "WHEN first_year IS NULL THEN 'no_match' WHEN first_year > 2024 THEN 'too_late' "
+    "WHEN regexp_full_match(raw_year, '[0-9]{4}') THEN 'plain' ELSE 'embedded' END AS form FROM parsed_records) "
+    "SELECT form, count(*)::BIGINT AS n_rows FROM f GROUP BY form"
+)
+
+UNPARSEABLE_VALUES_SQL = _with_parsed(
+    "f AS ("
+    "SELECT 'maintenance_year' AS column_name, raw_year AS raw_value FROM parsed_records "
+    "WHERE raw_year IS NOT NULL AND (first_year IS NULL OR first_year > 2024) UNION ALL "
+    "SELECT 'square', raw_square FROM parsed_records WHERE raw_square IS NOT NULL AND (sq IS NULL OR isnan(sq)) "
+    "UNION ALL SELECT 'population', raw_population FROM parsed_records "
+    "WHERE raw_population IS NOT NULL AND pop IS NULL UNION ALL "
+    "SELECT 'communal_service_id', raw_service_id FROM parsed_records "
+    "WHERE raw_service_id IS NOT NULL AND service_id IS NULL), "
+    "g AS (SELECT column_name, raw_value, count(*)::BIGINT AS n_rows FROM f GROUP BY 1, 2), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n_rows DESC, raw_value) AS rn FROM g) "
+    "SELECT column_name, raw_value, n_rows FROM r WHERE rn <= 20"
+)

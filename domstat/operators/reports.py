@@ -271,3 +271,95 @@ def duplicate_house_ids(df: DataFrame) -> DataFrame:
         )
         .where(F.col("n_rows") >= 2)
     )
+
+
+# DuckDB SQL stating the reports over a view ``house_records``; the tests
+# compare each report with its statement.
+def _over_clean(body: str) -> str:
+    from domstat.operators.cleaning import PARSED_RECORDS_SQL
+
+    return "WITH " + PARSED_RECORDS_SQL + ", " + body
+
+
+_PERIOD = "CASE WHEN maintenance_year >= 1900 THEN (maintenance_year // 10) * 10 WHEN maintenance_year >= 1500 THEN 1500 ELSE maintenance_year END"
+_LABEL = (
+    "CASE WHEN period = 1500 THEN '16-19 вв' WHEN period >= 1900 THEN CAST(period AS VARCHAR) || '-е' "
+    "ELSE CAST(period AS VARCHAR) || '-е гг.' END"
+)
+
+MEAN_YEAR_SQL = _over_clean("r AS (SELECT 1) SELECT CAST(round_even(avg(maintenance_year), 0) AS BIGINT) AS mean_year FROM clean")
+MEDIAN_YEAR_EXACT_SQL = _over_clean(
+    "r AS (SELECT 1) SELECT CAST(quantile_disc(maintenance_year, 0.5) AS BIGINT) AS median_year FROM clean"
+)
+TOP_REGIONS_SQL = _over_clean(
+    "r AS (SELECT region, count(*)::BIGINT AS count FROM clean GROUP BY region) "
+    "SELECT region, count FROM r ORDER BY count DESC, region LIMIT 10"
+)
+TOP_LOCALITIES_SQL = _over_clean(
+    "r AS (SELECT region, locality_name, count(*)::BIGINT AS count FROM clean GROUP BY region, locality_name) "
+    "SELECT * FROM r ORDER BY count DESC, region, locality_name LIMIT 10"
+)
+TOP_REGIONS_BY_RESIDENTS_SQL = _over_clean(
+    "r AS (SELECT region, sum(population)::BIGINT AS residents FROM clean GROUP BY region) "
+    "SELECT * FROM r ORDER BY residents DESC, region LIMIT 10"
+)
+REGION_AREA_RANGE_SQL = _over_clean(
+    "r AS (SELECT 1) SELECT region, min(square) AS min_square, max(square) AS max_square FROM clean GROUP BY region"
+)
+EXTREME_AREA_BUILDINGS_SQL = _over_clean(
+    "mm AS (SELECT region AS r, min(square) AS lo, max(square) AS hi FROM clean GROUP BY region) "
+    "SELECT c.*, CASE WHEN lo = hi THEN 'both' WHEN c.square = lo THEN 'min' ELSE 'max' END AS extreme "
+    "FROM clean c JOIN mm ON c.region = mm.r WHERE c.square = lo OR c.square = hi"
+)
+COUNT_REGIONS_AND_PERIODS_SQL = _over_clean(
+    f"p AS (SELECT region, {_PERIOD} AS period FROM clean) "
+    "SELECT count(DISTINCT region)::BIGINT AS n_regions, count(DISTINCT period)::BIGINT AS n_periods FROM p"
+)
+BUILDINGS_BY_PERIOD_SQL = _over_clean(
+    f"p AS (SELECT CAST({_PERIOD} AS INTEGER) AS period FROM clean), "
+    "g AS (SELECT period, count(*)::BIGINT AS count FROM p GROUP BY period) "
+    f"SELECT period, {_LABEL} AS period_str, count FROM g ORDER BY period"
+)
+LABEL_PERIODS_SQL = _over_clean(
+    f"p AS (SELECT house_id, maintenance_year, CAST({_PERIOD} AS INTEGER) AS period FROM clean) "
+    f"SELECT house_id, maintenance_year, period, {_LABEL} AS period_str FROM p"
+)
+PERIOD_BY_REGION_SQL = _over_clean(
+    f"p AS (SELECT region, CAST({_PERIOD} AS INTEGER) AS period FROM clean), "
+    "g AS (SELECT region, period, count(*)::BIGINT AS count FROM p GROUP BY region, period) "
+    f"SELECT region, {_LABEL} AS period_str, count FROM g"
+)
+YEAR_HISTOGRAM_SQL = _over_clean(
+    "r AS (SELECT 1) SELECT maintenance_year, count(*)::BIGINT AS count FROM clean "
+    "GROUP BY maintenance_year ORDER BY maintenance_year"
+)
+BUILDINGS_PER_REGION_SQL = _over_clean(
+    "r AS (SELECT 1) SELECT region, count(*)::BIGINT AS count FROM clean GROUP BY region"
+)
+BUILDINGS_PER_LOCALITY_SQL = _over_clean(
+    "r AS (SELECT 1) SELECT region, locality_name, count(*)::BIGINT AS count FROM clean GROUP BY region, locality_name"
+)
+REGION_SUMMARY_SQL = _over_clean(
+    "r AS (SELECT 1) SELECT region, count(*)::BIGINT AS n_buildings, "
+    "CAST(round_even(avg(maintenance_year), 0) AS BIGINT) AS mean_year, "
+    "CAST(quantile_disc(maintenance_year, 0.5) AS BIGINT) AS median_year, "
+    "min(square) AS min_square, max(square) AS max_square, sum(population)::BIGINT AS total_population "
+    "FROM clean GROUP BY region"
+)
+AREA_ANOMALIES_SQL = _over_clean(
+    "g AS (SELECT region, count_if(square = 0)::BIGINT AS n_zero, count_if(square < 0)::BIGINT AS n_negative, "
+    "count_if(isinf(square))::BIGINT AS n_infinite FROM clean GROUP BY region) "
+    "SELECT * FROM g WHERE n_zero + n_negative + n_infinite > 0"
+)
+DUPLICATE_HOUSE_IDS_SQL = _over_clean(
+    "g AS (SELECT house_id, count(*)::BIGINT AS n_rows, "
+    "count(DISTINCT (latitude, longitude, square, population, region, locality_name, address, full_address, "
+    "communal_service_id, description, maintenance_year))::BIGINT AS n_versions FROM clean GROUP BY house_id) "
+    "SELECT * FROM g WHERE n_rows >= 2"
+)
+DISTINCT_CLEAN_ROWS_SQL = _over_clean("r AS (SELECT 1) SELECT DISTINCT * FROM clean")
+LARGEST_BUILDINGS_OVER_60_SQL = _over_clean(
+    "r AS (SELECT 1) SELECT * FROM clean WHERE square > 60 ORDER BY square DESC, house_id, latitude, longitude, "
+    "population, region, locality_name, address, full_address, communal_service_id, description, "
+    "maintenance_year LIMIT 25"
+)
