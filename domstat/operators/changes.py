@@ -72,6 +72,29 @@ def late_changes(changes: DataFrame, max_delay: str = ONE_DAY) -> DataFrame:
     )
 
 
+def next_in_order(df: DataFrame, key: str, order: list[str], out: str = "next") -> DataFrame:
+    """Add ``out``: the ``order`` values of the next row with the same ``key``.
+
+    A window partitioned by ``key`` alone would sort a very busy key in one
+    task.  Instead the rows are range-partitioned on ``(key, *order)``, so a
+    busy key spreads over consecutive partitions; the next row is found
+    within each (key, partition) slice, and a slice's last row takes the
+    first row of the key's next slice, looked up in a table with one row
+    per slice.
+    """
+    ordered = F.struct(*order)
+    ranged = df.repartitionByRange(key, *order).withColumn("_slice", F.spark_partition_id())
+    within = Window.partitionBy(key, "_slice").orderBy(*order)
+    with_next = ranged.withColumn(out, F.lead(ordered).over(within))
+    firsts = ranged.groupBy(key, "_slice").agg(F.min(ordered).alias("_first"))
+    following = firsts.withColumn("_after", F.lead("_first").over(Window.partitionBy(key).orderBy("_slice")))
+    return (
+        with_next.join(following.select(key, "_slice", "_after"), [key, "_slice"], "left")
+        .withColumn(out, F.coalesce(F.col(out), F.col("_after")))
+        .drop("_slice", "_after")
+    )
+
+
 def house_change_history(changes: DataFrame) -> DataFrame:
     """Validity interval of every inserted or updated building version.
 
@@ -79,17 +102,13 @@ def house_change_history(changes: DataFrame) -> DataFrame:
     ``(changed_at, change_id)`` order, or NULL for the current version.
     """
     ordered = distinct_changes(with_op(changes).select("change_id", "house_id", "op", "changed_at"))
-    w = Window.partitionBy("house_id").orderBy("changed_at", "change_id")
-    return (
-        ordered.withColumn("valid_to", F.lead("changed_at").over(w))
-        .where(F.col("op") != "delete")
-        .select(
-            "house_id",
-            "change_id",
-            F.col("changed_at").alias("valid_from"),
-            "valid_to",
-            F.col("valid_to").isNull().alias("is_current"),
-        )
+    linked = next_in_order(ordered, "house_id", ["changed_at", "change_id"])
+    return linked.where(F.col("op") != "delete").select(
+        "house_id",
+        "change_id",
+        F.col("changed_at").alias("valid_from"),
+        F.col("next.changed_at").alias("valid_to"),
+        F.col("next").isNull().alias("is_current"),
     )
 
 

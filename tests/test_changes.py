@@ -95,3 +95,16 @@ def test_apply_changes(spark):
     assert got == [(1, 1999), (3, 1970), (9, 2010)]
     _, bad = changes.valid_changes(feed(spark, rows))
     assert [r.change_id for r in bad.collect()] == [2]
+
+
+def test_history_of_a_very_busy_house(spark):
+    # one house with most of the changes: its history spans several slices
+    rows = [(i, 1 if i % 10 else 2, "update", at(i // 3), at(i // 3), "s", record()) for i in range(1, 3001)]
+    df = feed(spark, rows)
+    got = {r.change_id: r.valid_to for r in changes.house_change_history(df).collect()}
+    want = {}
+    for house in (1, 2):
+        mine = sorted((r for r in rows if r[1] == house), key=lambda r: (r[3], r[0]))
+        for a, b in zip(mine, mine[1:] + [None]):
+            want[a[0]] = b[3] if b else None
+    assert got == want
