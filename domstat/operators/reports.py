@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from domstat.functions import period_label, period_of, round_half_even
 from domstat.operators.cleaning import is_complete
-from domstat.schema import CLEAN_COLUMNS, RAW_COLUMNS
+from domstat.schema import CLEAN_COLUMNS
 
 # Accuracy of Spark's quantile sketch: rank error at most 1/accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -31,9 +31,7 @@ def row_counts(raw: DataFrame) -> DataFrame:
     """Raw rows and rows complete in every column, in one pass."""
     return raw.agg(
         F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(is_complete(raw, RAW_COLUMNS if set(RAW_COLUMNS) <= set(raw.columns) else None)).alias(
-            "complete_rows"
-        ),
+        F.count_if(is_complete(raw)).alias("complete_rows"),
     )
 
 
@@ -42,13 +40,13 @@ def mean_year(df: DataFrame, col: str = "maintenance_year") -> DataFrame:
     return df.agg(round_half_even(F.avg(col)).alias("mean_year"))
 
 
-def lower_median(c: Column | str) -> Column:
-    """Exact lower median: the least v with at least half the rows at most v."""
-    name = c if isinstance(c, str) else None
-    expr = f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{name}`)" if name else None
-    if expr is None:
-        raise TypeError("lower_median takes a column name")
-    return F.expr(expr)
+def lower_median(col: str) -> Column:
+    """Exact lower median of a column: the least v with at least half the rows at most v.
+
+    Spark aggregates it from per-value counts, combined map-side, so its
+    memory follows the number of distinct values (a few hundred years).
+    """
+    return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{col}`)")
 
 
 def median_year(df: DataFrame, col: str = "maintenance_year", relative_error: float = 0.01) -> DataFrame:

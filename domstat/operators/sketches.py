@@ -16,15 +16,6 @@ from domstat.operators.reports import QUANTILE_ACCURACY
 LOCALITY_KEY = ["region", "locality_name"]
 
 
-def _pair_key(cols: Sequence[str]):
-    # An injective text key for a tuple of strings: each part is prefixed
-    # by its length, so no separator can be forged by the text itself.
-    parts = []
-    for c in cols:
-        parts += [F.length(F.col(c)).cast("string"), F.lit(":"), F.col(c)]
-    return F.concat(*parts)
-
-
 def approx_distinct_localities(clean: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """Estimated number of distinct towns (HyperLogLog++)."""
     return clean.agg(
@@ -61,8 +52,8 @@ def approx_top_localities(clean: DataFrame, k: int = 10, max_items_tracked: int
     at most ``max_items_tracked`` counters, and counts are over-estimated
     by at most about ``n / max_items_tracked``.
     """
-    key = _pair_key(LOCALITY_KEY)
-    packed = clean.select(F.to_json(F.struct(*LOCALITY_KEY)).alias("_k"), key.alias("_unused"))
+    # the pair travels as its JSON text, an exact and reversible key
+    packed = clean.select(F.to_json(F.struct(*LOCALITY_KEY)).alias("_k"))
     top = packed.agg(
         F.expr(f"approx_top_k(_k, {int(k)}, {int(max_items_tracked)})").alias("_top")
     ).select(F.explode("_top").alias("_e"))
