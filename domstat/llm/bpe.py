@@ -146,8 +146,8 @@ class BytePairEncoder:
             if len(self.encoded) >= REMEMBERED:
                 self.encoded.clear()
             self.encoded |= self.special
-            new = {c: WORDS.findall(c) for c in set().union(*parts) - self.encoded.keys()}
-            self.encoded.update(self.encode_words(set().union(*new.values()) - self.encoded.keys()))
+            new = {c: WORDS.findall(c) for c in set().union(*parts) if c not in self.encoded}
+            self.encoded.update(self.encode_words(w for w in set().union(*new.values()) if w not in self.encoded))
             self.encoded.update((c, b"".join(map(self.encoded.__getitem__, words))) for c, words in new.items())
             for chunks in parts:
                 yield b"".join(map(self.encoded.__getitem__, chunks))
