@@ -4,11 +4,7 @@ Two ids are linked when some row of each has the same normalised address.
 Groups are the connected components of these links.  Rather than pairing
 every id of an address with every other (quadratic in a crowded address),
 each id is linked only to the smallest id of its address, giving a star of
-``n - 1`` edges per address.  Components are then found by iterative
-minimum-label propagation with pointer jumping: each round is a handful of
-joins and map-side-combined ``min`` aggregations, and the round count grows
-with the logarithm of the component diameter.  Every round's labels are
-checkpointed to the shared checkpoint folder to keep lineage short.
+``n - 1`` edges per address.
 """
 
 from __future__ import annotations
@@ -16,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from domstat.session import checkpoint_dir
+from domstat.operators.components import connected_components
 
 ADDRESS_PARTS = ["region", "locality_name", "address"]
 
@@ -44,32 +40,6 @@ def address_edges(clean: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``(vertex, label)`` where label is the smallest vertex of the component."""
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.checkpoint()
-    labels = both.groupBy(F.col("src").alias("v")).agg(F.least(F.min("dst"), F.first("src")).alias("label"))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        # Each vertex takes the smallest label among its neighbours.
-        offered = both.join(labels.withColumnRenamed("v", "dst"), "dst").select(
-            F.col("src").alias("v"), "label"
-        )
-        merged = labels.unionByName(offered).groupBy("v").agg(F.min("label").alias("label"))
-        # Pointer jumping: a vertex adopts its label's own label.
-        hop = merged.join(
-            merged.select(F.col("v").alias("label"), F.col("label").alias("hop")), "label", "left"
-        ).select("v", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"))
-        hop = hop.checkpoint()
-        changed = hop.join(labels.withColumnRenamed("label", "old"), "v").where(F.col("label") != F.col("old")).count()
-        labels = hop
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-
-
 def duplicate_building_groups(clean: DataFrame) -> DataFrame:
     """One row per id in a group of two or more: its group id and group size."""
     labels = connected_components(address_edges(clean))
