@@ -11,6 +11,8 @@ from domstat.session import new_version, state_path
 
 #: Independent blocks that one numbered group is dealt into.
 BLOCKS = 1024
+#: Largest list of ids that is sent to every task; a longer one is joined by shuffle.
+BROADCAST_IDS = 4_000_000
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +38,13 @@ def ascii_lower(text: Column) -> Column:
     return F.when(plain, F.lower(text)).otherwise(F.translate(text, upper, upper.lower()))
 
 
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the documents named in ``ids``, which may repeat."""
+    ids = stage(ids.distinct(), "document-ids")
+    wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    return docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+
+
 def number_rows(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, blocks: int = BLOCKS
 ) -> DataFrame:
