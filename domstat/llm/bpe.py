@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from domstat.llm.common import documents
+from domstat.llm.common import documents, vocabulary
 
 #: How byte-level vocabularies split text into words.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -211,6 +211,6 @@ def encoding_digests(docs: DataFrame, path: str) -> DataFrame:
     return texts.mapInPandas(digest, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
-def document_encodings(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    """The round trip of every document through the vocabulary file ``path``."""
-    return encoding_digests(documents(spark, data_dir), path)
+def document_encodings(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The round trip of every document through a vocabulary file, ``byte_bpe_50k.json`` if none is given."""
+    return encoding_digests(documents(spark, data_dir), path or vocabulary("byte_bpe_50k.json"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from domstat.llm.bpe import byte_characters
-from domstat.llm.common import documents, number_rows, stage
+from domstat.llm.common import documents, number_rows, stage, vocabulary
 
 CAPACITY = 2048
 #: Id that ends every document.
@@ -235,6 +235,9 @@ def sequences(packed: DataFrame) -> DataFrame:
     return packed.groupBy("sequence_id").agg(joined.alias("ids"))
 
 
-def packed_documents(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    """Where each piece of every document lies in the training sequences."""
-    return pack_documents(documents(spark, data_dir), path)
+def packed_documents(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Where each piece of every document lies in the training sequences.
+
+    Tokens come from the vocabulary file ``path``, ``word_bpe_49k.json`` if none is given.
+    """
+    return pack_documents(documents(spark, data_dir), path or vocabulary("word_bpe_49k.json"))
