@@ -13,7 +13,7 @@ from domstat.session import new_version, state_path
 #: Independent blocks that one numbered group is dealt into.
 BLOCKS = 1024
 #: Largest list of ids that is sent to every task; a longer one is joined by shuffle.
-BROADCAST_IDS = 4_000_000
+BROADCAST_IDS = 2_000_000
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,11 +44,14 @@ def ascii_lower(text: Column) -> Column:
     return F.when(plain, F.lower(text)).otherwise(F.translate(text, upper, upper.lower()))
 
 
-def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` of the documents named in ``ids``, which may repeat."""
-    ids = stage(ids.distinct(), "document-ids")
+def rows_named(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id, which may be null, is in ``ids``, where it may repeat.
+
+    A list of ids that is known to be short is sent to the rows; else both are shuffled.
+    """
+    ids = stage(ids.toDF("doc_id").distinct(), "document-ids")
     wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    return docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+    return docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi")
 
 
 def number_rows(

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from domstat.llm.common import ascii_lower, documents, stage
+from domstat.llm.common import ascii_lower, documents, rows_named, stage
 
 #: Entries that a bucket holds before it splits.
 BUCKET_ENTRIES = 100_000
@@ -100,8 +100,7 @@ def find_copies(docs: DataFrame, capacity: int = BUCKET_ENTRIES, key_bits: int =
 
 def without_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
-    kept = build_index(docs).select(F.col("keep_id").alias("doc_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    return rows_named(docs, build_index(docs).select("keep_id"))
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

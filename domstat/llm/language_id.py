@@ -126,6 +126,19 @@ def train(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageMode
     return fit(np.stack([np.frombuffer(r.features, np.float32) for r in rows]), np.array([r.lang for r in rows]))
 
 
+def languages_of(texts: pd.Series, model: LanguageModel | None) -> pd.DataFrame:
+    """``lang_pred``, ``score`` and ``ambiguous`` of each text."""
+    known = np.array([model is not None and t is not None and any(map(str.isalpha, t)) for t in texts], bool)
+    found = pd.DataFrame({"lang_pred": UNDETERMINED, "score": 0.0, "ambiguous": False}, index=range(len(texts)))
+    if known.any():
+        likely = model.probabilities(np.stack([ngram_features(t) for t in texts[known]]))
+        ranked = np.sort(np.pad(likely, ((0, 0), (1, 0))), axis=1)
+        found.loc[known, "lang_pred"] = np.array(model.languages, object)[likely.argmax(axis=1)]
+        found.loc[known, "score"] = ranked[:, -1].astype(float)
+        found.loc[known, "ambiguous"] = ranked[:, -1] - ranked[:, -2] < CLEAR
+    return found
+
+
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` (0 to 1) and ``ambiguous`` for every whole text.
 
@@ -135,16 +148,7 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
 
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            known = np.array([model is not None and t is not None and any(map(str.isalpha, t)) for t in batch["text"]], bool)
-            out = pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": UNDETERMINED, "score": 0.0, "ambiguous": False})
-            if known.any():
-                likely = model.probabilities(np.stack([ngram_features(t) for t in batch["text"][known]]))
-                best = likely.argmax(axis=1)
-                ranked = np.sort(np.pad(likely, ((0, 0), (1, 0))), axis=1)
-                out.loc[known, "lang_pred"] = np.array(model.languages, object)[best]
-                out.loc[known, "score"] = ranked[:, -1].astype(float)
-                out.loc[known, "ambiguous"] = ranked[:, -1] - ranked[:, -2] < CLEAR
-            yield out
+            yield languages_of(batch["text"], model).assign(doc_id=batch["doc_id"].to_numpy())
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, lang_pred string, score double, ambiguous boolean"
@@ -155,10 +159,18 @@ def with_language(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold text in some language, with all their columns.
 
     The model is fitted on the labelled rows of ``docs``.  Rejected are texts
-    that are null or hold no letter.  An ambiguous text still is in a language.
+    that are null or hold no letter; an ambiguous text still is in a language.
+    Without any labelled row there is nothing to tell languages by, and all rows stay.
     """
-    found = identify(docs, train(docs)).where(F.col("lang_pred") != UNDETERMINED).select("doc_id")
-    return docs.join(found.distinct(), "doc_id", "left_semi")
+    model = train(docs)
+    if model is None:
+        return docs
+
+    @F.pandas_udf("boolean")
+    def spoken(texts: pd.Series) -> pd.Series:
+        return languages_of(texts, model)["lang_pred"] != UNDETERMINED
+
+    return docs.where(spoken("text"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

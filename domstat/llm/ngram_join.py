@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from domstat.llm.common import documents, stage, texts_of
+from domstat.llm.common import documents, rows_named, stage
 from domstat.operators.components import connected_components
 
 WORDS, PERCENT = 4, 85
@@ -195,7 +195,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     entries = stage(first.select("doc_id", F.explode("signatures").alias("signature")), "ngram-entries")
     counts = entries.groupBy("signature").agg(F.count("*").alias("n")).where("n > 1")
     shared = stage(entries.join(stage(counts, "ngram-counts"), "signature").select("signature", "doc_id"), "ngram-shared")
-    texts = stage(texts_of(docs, shared.select("doc_id")), "ngram-texts")
+    texts = stage(rows_named(docs.select("doc_id", "text"), shared.select("doc_id")), "ngram-texts")
     sketches = facts.select("doc_id", "n_shingles", *SKETCH)
 
     stars = connected_components(_linked(_central_pairs(shared, sketches), texts))
@@ -255,8 +255,7 @@ def _pairs_between_groups(shared: DataFrame, groups: DataFrame, sketches: DataFr
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay when one document of each group does: the one with the smallest doc_id."""
-    kept = near_copies(docs).where("component_id = doc_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    return rows_named(docs, near_copies(docs).where("component_id <=> doc_id").select("doc_id"))
 
 
 def near_document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ CAPACITY = 2048
 #: Id that ends every document.
 END = 0
 #: Encoded words that a worker remembers; beyond that it starts afresh.
-REMEMBERED = 800_000
+REMEMBERED = 600_000
 #: Documents whose words are encoded together.
 TOGETHER = 256
 #: The character that vocabularies write for each byte.
@@ -186,13 +186,14 @@ def cut_documents(docs: DataFrame, path: str, capacity: int = CAPACITY, keep_ids
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for doc_id, ids in zip(batch["doc_id"], token_ids(batch["text"].tolist(), path), strict=True):
-                ids += np.uint32(END).tobytes()
-                for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[start : start + 4 * capacity]
-                    rows.append((doc_id, piece, start // 4, len(part) // 4, zlib.crc32(part), *[part] * keep_ids))
-            yield pd.DataFrame(rows, columns=columns)
+            for first in range(0, len(batch), TOGETHER):
+                part, rows = batch.iloc[first : first + TOGETHER], []
+                for doc_id, ids in zip(part["doc_id"], token_ids(part["text"].tolist(), path), strict=True):
+                    ids += np.uint32(END).tobytes()
+                    for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
+                        cut_ids = ids[start : start + 4 * capacity]
+                        rows.append((doc_id, piece, start // 4, len(cut_ids) // 4, zlib.crc32(cut_ids), *[cut_ids] * keep_ids))
+                yield pd.DataFrame(rows, columns=columns)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids binary" * keep_ids
