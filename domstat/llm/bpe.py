@@ -14,6 +14,7 @@ import json
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -27,8 +28,8 @@ from domstat.llm.common import documents, vocabulary
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: A space before a visible character always starts a new word.
 CHUNKS = re.compile(r"(?= \S)")
-#: Encoded words that a worker remembers; beyond that it starts afresh.
-REMEMBERED = 600_000
+#: Encoded words that a worker remembers at most, but for those of the last few documents.
+REMEMBERED = 300_000
 #: Documents whose words are collected and encoded together.
 TOGETHER = 256
 NEVER = 1 << 40
@@ -144,7 +145,7 @@ class BytePairEncoder:
         for i in range(0, len(texts), TOGETHER):
             parts = [self._split(t) for t in texts[i : i + TOGETHER]]
             if len(self.encoded) >= REMEMBERED:
-                self.encoded.clear()
+                forget_newest(self.encoded, REMEMBERED // 2)
             self.encoded |= self.special
             new = {c: WORDS.findall(c) for c in set().union(*parts) if c not in self.encoded}
             self.encoded.update(self.encode_words(w for w in set().union(*new.values()) if w not in self.encoded))
@@ -163,6 +164,12 @@ class BytePairEncoder:
         return b"".join(map(self.bytes.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
+def forget_newest(known: dict, keep: int) -> None:
+    """Leave the ``keep`` oldest entries; frequent words come up early, so they are among these."""
+    for word in list(islice(reversed(known), len(known) - keep)):
+        del known[word]
+
+
 @lru_cache(maxsize=2)
 def encoder(path: str) -> BytePairEncoder:
     """The encoder of a vocabulary file, read once in each worker."""

@@ -22,14 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from domstat.llm.bpe import byte_characters
+from domstat.llm.bpe import byte_characters, forget_newest
 from domstat.llm.common import documents, number_rows, stage, vocabulary
 
 CAPACITY = 2048
 #: Id that ends every document.
 END = 0
-#: Encoded words that a worker remembers; beyond that it starts afresh.
-REMEMBERED = 600_000
+#: Encoded words that a worker remembers at most, but for those of the last few documents.
+REMEMBERED = 300_000
 #: Documents whose words are encoded together.
 TOGETHER = 256
 #: The character that vocabularies write for each byte.
@@ -167,7 +167,7 @@ def token_ids(texts: list[str], path: str) -> Iterator[bytes]:
     for i in range(0, len(texts), TOGETHER):
         parts = [_folded(t).replace("\n", " ").split(" ") for t in texts[i : i + TOGETHER]]
         if len(known) >= REMEMBERED:
-            known.clear()
+            forget_newest(known, REMEMBERED // 2)
         new = {word: _stem(word) for word in set().union(*parts) if word not in known}
         ends = {word[len(stem) :] for word, stem in new.items()}
         known.update(_encode_units(tokenizer, [u for u in ends | set(new.values()) if u not in known]))
