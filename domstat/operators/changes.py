@@ -72,26 +72,28 @@ def late_changes(changes: DataFrame, max_delay: str = ONE_DAY) -> DataFrame:
     )
 
 
-def next_in_order(df: DataFrame, key: str, order: list[str], out: str = "next") -> DataFrame:
+def utc_day(moment: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(moment) / F.lit(86_400_000_000)).cast("int"))
+
+
+def next_in_order(df: DataFrame, key: str, order: list[str], part: Column, out: str = "next") -> DataFrame:
     """Add ``out``: the ``order`` values of the next row with the same ``key``.
 
     A window partitioned by ``key`` alone would sort a very busy key in one
-    task.  Instead the rows are range-partitioned on ``(key, *order)``, so a
-    busy key spreads over consecutive partitions; the next row is found
-    within each (key, partition) slice, and a slice's last row takes the
-    first row of the key's next slice, looked up in a table with one row
-    per slice.
+    task.  ``part`` cuts each key's rows into consecutive parts: it never falls as
+    ``order`` rises.  The next row is found within the part, and a part's last
+    row takes the first row of the key's next part, looked up in a table with one row per part.
     """
     ordered = F.struct(*order)
-    ranged = df.repartitionByRange(key, *order).withColumn("_slice", F.spark_partition_id())
-    within = Window.partitionBy(key, "_slice").orderBy(*order)
-    with_next = ranged.withColumn(out, F.lead(ordered).over(within))
-    firsts = ranged.groupBy(key, "_slice").agg(F.min(ordered).alias("_first"))
-    following = firsts.withColumn("_after", F.lead("_first").over(Window.partitionBy(key).orderBy("_slice")))
+    parted = df.withColumn("_part", part)
+    with_next = parted.withColumn(out, F.lead(ordered).over(Window.partitionBy(key, "_part").orderBy(*order)))
+    firsts = parted.groupBy(key, "_part").agg(F.min(ordered).alias("_first"))
+    following = firsts.select(key, "_part", F.lead("_first").over(Window.partitionBy(key).orderBy("_part")).alias("_after"))
     return (
-        with_next.join(following.select(key, "_slice", "_after"), [key, "_slice"], "left")
+        with_next.join(following, [key, "_part"], "left")
         .withColumn(out, F.coalesce(F.col(out), F.col("_after")))
-        .drop("_slice", "_after")
+        .drop("_part", "_after")
     )
 
 
@@ -102,7 +104,7 @@ def house_change_history(changes: DataFrame) -> DataFrame:
     ``(changed_at, change_id)`` order, or NULL for the current version.
     """
     ordered = distinct_changes(with_op(changes).select("change_id", "house_id", "op", "changed_at"))
-    linked = next_in_order(ordered, "house_id", ["changed_at", "change_id"])
+    linked = next_in_order(ordered, "house_id", ["changed_at", "change_id"], utc_day(F.col("changed_at")))
     return linked.where(F.col("op") != "delete").select(
         "house_id",
         "change_id",
@@ -116,7 +118,7 @@ def change_activity_by_region(changes: DataFrame) -> DataFrame:
     """Changes per UTC day and per region named in the changed record."""
     named = changes.where(F.col("record").isNotNull() & F.col("record.region").isNotNull()).select(
         "change_id",
-        F.to_date(F.col("changed_at")).alias("change_date"),
+        utc_day(F.col("changed_at")).alias("change_date"),
         F.col("record.region").alias("region"),
     )
     return distinct_changes(named).groupBy("change_date", "region").agg(F.count(F.lit(1)).alias("n_changes"))

@@ -75,11 +75,13 @@ def stratified_sample(
     Independent (Bernoulli) sampling keeps about ``fraction`` of every
     region.  ``fractions`` may give other probabilities for some regions;
     they travel inside the expression, not through a join or the driver.
-    The sample is reproducible for a given seed and input layout.
+    The draw follows from the seed and the row's values, so the same rows give
+    the same sample however they are stored; exact repeats are drawn together.
     """
     if fractions:
         table = F.create_map(*[x for kv in fractions.items() for x in (F.lit(kv[0]), F.lit(float(kv[1])))])
         p = F.coalesce(table[F.col(key)], F.lit(float(fraction)))
     else:
         p = F.lit(float(fraction))
-    return clean.where(F.rand(seed) < p)
+    drawn = F.pmod(F.xxhash64(F.lit(seed), *clean.columns), F.lit(1_000_000_007)) / F.lit(1_000_000_007)
+    return clean.where(drawn < p)

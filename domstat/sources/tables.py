@@ -65,6 +65,10 @@ def point_table(spark: SparkSession, name: str, path: str) -> None:
     ensure_database(spark, name)
     q = _quoted(name)
     if spark.catalog.tableExists(name):
+        if spark.table(name).schema == spark.read.parquet(path).schema:
+            spark.sql(f"ALTER TABLE {q} SET LOCATION '{path}'")  # one step: there is always a table to read
+            spark.catalog.refreshTable(name)
+            return
         spark.sql(f"DROP TABLE {q}")
     spark.sql(f"CREATE TABLE {q} USING parquet LOCATION '{path}'")
 

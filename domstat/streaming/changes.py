@@ -66,7 +66,7 @@ def hourly_counts_result(spark: SparkSession, state: str) -> DataFrame:
 
 def changes_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly change counts of the feed in ``data_dir``, computed as a stream."""
-    state = common.stream_dir(spark, "changes_per_hour", data_dir)
+    state = common.stream_dir(spark, "changes_per_hour", data_dir, registry.HOUSE_CHANGES)
     common.run_to_end(run_hourly_counts(spark, feed_stream(spark, data_dir), state))
     return hourly_counts_result(spark, state)
 
@@ -97,7 +97,7 @@ def merged_table(spark: SparkSession, base: DataFrame, state: str) -> DataFrame:
 
 def apply_change_feed_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge the change feed of ``data_dir`` into its clean registry rows as a stream."""
-    state = common.stream_dir(spark, "apply_change_feed_stream", data_dir)
+    state = common.stream_dir(spark, "apply_change_feed_stream", data_dir, registry.HOUSE_CHANGES, registry.HOUSE_RECORDS)
     query = common.start_batch_stream(
         feed_stream(spark, data_dir, max_files_per_trigger),
         lambda df, batch_id: merge_batch(df, batch_id, state),

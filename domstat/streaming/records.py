@@ -38,7 +38,7 @@ def region_counts_result(spark: SparkSession, state: str) -> DataFrame:
 
 def stream_region_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-region counts of the registry rows in ``data_dir``, computed as a stream."""
-    state = common.stream_dir(spark, "stream_region_counts", data_dir)
+    state = common.stream_dir(spark, "stream_region_counts", data_dir, registry.HOUSE_RECORDS)
     stream = records_stream(spark, data_dir, f"{registry.HOUSE_RECORDS}.parquet")
     common.run_to_end(run_region_counts(stream, state))
     return region_counts_result(spark, state)

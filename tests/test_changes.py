@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+import pytest
+
 from domstat.operators import changes, cleaning
 from domstat.schema import RAW_SCHEMA
 
@@ -97,11 +99,16 @@ def test_apply_changes(spark):
     assert [r.change_id for r in bad.collect()] == [2]
 
 
-def test_history_of_a_very_busy_house(spark):
-    # one house with most of the changes: its history spans several slices
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_history_of_a_very_busy_house(spark, coalesce):
+    # one house with most of the changes: its history spans many days
     rows = [(i, 1 if i % 10 else 2, "update", at(i // 3), at(i // 3), "s", record()) for i in range(1, 3001)]
-    df = feed(spark, rows)
-    got = {r.change_id: r.valid_to for r in changes.house_change_history(df).collect()}
+    df = feed(spark, rows).repartition(7)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+    try:
+        got = {r.change_id: r.valid_to for r in changes.house_change_history(df).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     want = {}
     for house in (1, 2):
         mine = sorted((r for r in rows if r[1] == house), key=lambda r: (r[3], r[0]))

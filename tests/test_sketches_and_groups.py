@@ -8,6 +8,7 @@ from compare import data_dir
 from pyspark.sql import functions as F
 
 from domstat.operators import grouping, imputation, sketches
+from domstat.operators.components import connected_components
 from domstat.plans import reports as jobs
 
 
@@ -131,3 +132,10 @@ def test_year_estimates(spark):
     assert all(r.predicted_year == truth[r.house_id] and r.basis == "text" for r in est.collect())
     err = imputation.holdout_error(clean).first()
     assert err.n_hidden > 0 and err.mae <= err.baseline_mae * 1.25
+
+
+def test_long_alternating_chain_is_one_component(spark):
+    n = 500
+    links = [(1, n)] + [(i, i - 1) for i in range(n, 2, -1)]
+    found = connected_components(spark.createDataFrame(links, "src long, dst long")).collect()
+    assert sorted((r.v, r.label) for r in found) == [(i, 1) for i in range(1, n + 1)]
