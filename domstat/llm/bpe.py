@@ -166,7 +166,7 @@ class BytePairEncoder:
 
 def forget_newest(known: dict, keep: int) -> None:
     """Leave the ``keep`` oldest entries; frequent words come up early, so they are among these."""
-    for word in list(islice(reversed(known), len(known) - keep)):
+    for word in list(islice(reversed(known), max(0, len(known) - keep))):
         del known[word]
 
 

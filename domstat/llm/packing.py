@@ -30,6 +30,8 @@ CAPACITY = 2048
 END = 0
 #: Encoded words that a worker remembers at most, but for those of the last few documents.
 REMEMBERED = 300_000
+#: Encoded words that a worker keeps for the next task.
+FREQUENT = 50_000
 #: Documents whose words are encoded together.
 TOGETHER = 256
 #: The character that vocabularies write for each byte.
@@ -194,6 +196,7 @@ def cut_documents(docs: DataFrame, path: str, capacity: int = CAPACITY, keep_ids
                         cut_ids = ids[start : start + 4 * capacity]
                         rows.append((doc_id, piece, start // 4, len(cut_ids) // 4, zlib.crc32(cut_ids), *[cut_ids] * keep_ids))
                 yield pd.DataFrame(rows, columns=columns)
+        forget_newest(_tokenizer(path)[1], FREQUENT)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids binary" * keep_ids
