@@ -30,6 +30,8 @@ CLEAR = 0.1
 UNDETERMINED = "und"
 #: Characters whose n-grams are counted at once; longer texts take several rounds.
 ROUND = 1 << 20
+#: Texts whose features are held at once.
+TOGETHER = 256
 
 
 def ngram_features(text: str) -> np.ndarray:
@@ -131,7 +133,8 @@ def languages_of(texts: pd.Series, model: LanguageModel | None) -> pd.DataFrame:
     known = np.array([model is not None and t is not None and any(map(str.isalpha, t)) for t in texts], bool)
     found = pd.DataFrame({"lang_pred": UNDETERMINED, "score": 0.0, "ambiguous": False}, index=range(len(texts)))
     if known.any():
-        likely = model.probabilities(np.stack([ngram_features(t) for t in texts[known]]))
+        parts = [texts[known].iloc[i : i + TOGETHER] for i in range(0, int(known.sum()), TOGETHER)]
+        likely = np.concatenate([model.probabilities(np.stack([ngram_features(t) for t in part])) for part in parts])
         ranked = np.sort(np.pad(likely, ((0, 0), (1, 0))), axis=1)
         found.loc[known, "lang_pred"] = np.array(model.languages, object)[likely.argmax(axis=1)]
         found.loc[known, "score"] = ranked[:, -1].astype(float)
