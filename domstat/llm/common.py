@@ -14,6 +14,8 @@ from domstat.session import new_version, state_path
 BLOCKS = 1024
 #: Largest list of ids that is sent to every task; a longer one is joined by shuffle.
 BROADCAST_IDS = 2_000_000
+#: Bytes of rows that a Python worker is handed at once; a longer row comes alone.
+BATCH_BYTES = "4m"
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +28,15 @@ def vocabulary(file: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], file)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand Python workers of this session a few megabytes of rows at once, however long the texts are.
+
+    Workers are reused and keep the memory of their largest batch, beside the
+    copy that the executor holds.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from domstat.llm.common import documents
+from domstat.llm.common import documents, use_small_batches
 
 #: Hashed n-gram features; each training text sends this many 32-bit numbers to the driver.
 FEATURES = 2048
@@ -109,6 +109,7 @@ def train(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageMode
     About ``per_language`` texts of each language are drawn by the hash of
     doc_id, and their features, not their texts, are sent to the driver.
     """
+    use_small_batches(labelled.sparkSession)
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
     shares = {lang: per_language / n for lang, n in labelled.groupBy("lang").count().collect()}
     if not shares:

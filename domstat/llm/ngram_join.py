@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from domstat.llm.common import documents, rows_named, stage
+from domstat.llm.common import documents, rows_named, stage, use_small_batches
 from domstat.operators.components import connected_components
 
 WORDS, PERCENT = 4, 85
@@ -139,6 +139,7 @@ def describe(docs: DataFrame) -> DataFrame:
                 rows.append((doc_id, len(grams), *same.tolist(), *sketch.tolist(), signatures(grams)))
             yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "same_a", "same_b", *SKETCH, "signatures"])
 
+    use_small_batches(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
     sketch = ", ".join(f"{b} long" for b in SKETCH)
     schema = f"doc_id {kind}, n_shingles long, same_a long, same_b long, {sketch}, signatures array<long>"

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from domstat.llm.bpe import byte_characters, forget_newest
-from domstat.llm.common import documents, number_rows, stage, vocabulary
+from domstat.llm.common import documents, number_rows, stage, use_small_batches, vocabulary
 
 CAPACITY = 2048
 #: Id that ends every document.
@@ -198,6 +198,7 @@ def cut_documents(docs: DataFrame, path: str, capacity: int = CAPACITY, keep_ids
                 yield pd.DataFrame(rows, columns=columns)
         forget_newest(_tokenizer(path)[1], FREQUENT)
 
+    use_small_batches(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids binary" * keep_ids
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(cut, schema)
