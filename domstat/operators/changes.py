@@ -77,6 +77,21 @@ def utc_day(moment: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(moment) / F.lit(86_400_000_000)).cast("int"))
 
 
+def change_feed_lag_percentiles(changes: DataFrame) -> DataFrame:
+    """Median, 90th and 99th percentile of each source's arrival delay in whole seconds.
+
+    Percentiles are delays that occur; their rank is off by a thousandth of the
+    source's changes at most.  A change that arrived before its source time has a negative delay.
+    """
+    delays = distinct_changes(changes.select("change_id", "source", "received_at", "changed_at")).select(
+        "source", delay_seconds(F.col("received_at"), F.col("changed_at")).alias("delay")
+    )
+    found = delays.groupBy("source").agg(
+        F.count(F.lit(1)).alias("n_changes"), F.percentile_approx("delay", [0.5, 0.9, 0.99], 10_000).alias("_p")
+    )
+    return found.select("source", "n_changes", *[F.col("_p")[i].alias(p) for i, p in enumerate(("p50", "p90", "p99"))])
+
+
 def next_in_order(df: DataFrame, key: str, order: list[str], part: Column, out: str = "next") -> DataFrame:
     """Add ``out``: the ``order`` values of the next row with the same ``key``.
 
@@ -255,6 +270,37 @@ def apply_change_feed(base: DataFrame, changes: DataFrame, max_year: int = 2024)
     return apply_changes(base, latest_valid_changes(changes, max_year))
 
 
+def change_feed_impact(base: DataFrame, changes: DataFrame) -> DataFrame:
+    """Houses that merging the feed adds to, removes from or changes in the clean table ``base``.
+
+    A merged house has one row or none, so its old rows are compared with that
+    row one by one and only counts and flags are gathered per house.
+    """
+    columns = [c for c in CLEAN_COLUMNS if c != "house_id"]
+    winners = latest_valid_changes(changes).select(
+        "house_id", (F.col("op") != "delete").cast("bigint").alias("rows_after"), "row"
+    )
+    old = base.select("house_id", F.struct(*columns).alias("old"))
+    compared = winners.join(old, "house_id", "left")
+    merged = compared.groupBy("house_id", "rows_after").agg(
+        F.count("old").alias("rows_before"),
+        *[F.bool_or(~F.col(f"old.{c}").eqNullSafe(F.col(f"row.{c}"))).alias(f"_{c}") for c in columns],
+    )
+    differing = F.array_compact(F.array(*[F.when(F.col(f"_{c}"), F.lit(c)) for c in columns]))
+    both = (F.col("rows_before") > 0) & (F.col("rows_after") > 0)
+    return (
+        merged.withColumn("changed_columns", F.when(both, differing).otherwise(F.array().cast("array<string>")))
+        .where((F.col("rows_before") != F.col("rows_after")) | (F.size("changed_columns") > 0))
+        .select(
+            "house_id",
+            F.when(both, "changed").when(F.col("rows_after") > 0, "added").otherwise("removed").alias("status"),
+            "rows_before",
+            "rows_after",
+            "changed_columns",
+        )
+    )
+
+
 # DuckDB SQL stating the change-feed results over a view ``house_changes``.
 _OPS_SQL = (
     "ops AS (SELECT DISTINCT ON (change_id) change_id, house_id, changed_at, received_at, "

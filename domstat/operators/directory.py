@@ -84,6 +84,72 @@ def normalized_top_regions(clean: DataFrame, regions: DataFrame, k: int = 10) ->
     return top_groups(canonical_region(clean.select("region"), regions), "region", k)
 
 
+def service_company_regions(clean: DataFrame, companies: DataFrame, regions: DataFrame) -> DataFrame:
+    """Buildings per management company and region, and whether the company is registered elsewhere.
+
+    Regions of buildings and companies are compared by canonical name.
+    ``outside_registered`` is NULL for ids without a company.
+    """
+    served = canonical_region(clean.select("communal_service_id", "region"), regions)
+    per_region = served.groupBy("communal_service_id", "region").agg(F.count(F.lit(1)).alias("n_buildings"))
+    registered = canonical_region(companies.select("company_id", "region"), regions).select(
+        F.col("company_id").alias("communal_service_id"), F.col("region").alias("registered_region")
+    )
+    return per_region.join(registered, "communal_service_id", "left").select(
+        "communal_service_id",
+        "region",
+        "n_buildings",
+        "registered_region",
+        (F.col("region") != F.col("registered_region")).alias("outside_registered"),
+    )
+
+
+def closed_company_buildings(clean: DataFrame, companies: DataFrame) -> DataFrame:
+    """Buildings per region whose management company is closed.
+
+    Buildings are counted per company and region first, so a company that
+    serves very many buildings brings few rows to the join.
+    """
+    counts = clean.groupBy("communal_service_id", "region").agg(F.count(F.lit(1)).alias("n"))
+    closed = companies.where(F.col("closed_on").isNotNull()).select(F.col("company_id").alias("communal_service_id"))
+    served = counts.join(closed, "communal_service_id", "left_semi")
+    return served.groupBy("region").agg(F.sum("n").alias("n_buildings"))
+
+
+def floor_area_per_resident(clean: DataFrame, regions: DataFrame) -> DataFrame:
+    """Floor area per resident of the country, each federal district and each region.
+
+    Areas that are zero, negative or infinite are left out.  A region's district
+    is NULL unless exactly one directory row names it.
+    """
+    usable = clean.where((F.col("square") > 0) & (F.col("square") < float("inf")))
+    sums = [F.sum(c).alias(c) for c in ("n_buildings", "total_square", "residents")]
+    per_region = (
+        canonical_region(usable.select("region", "square", "population"), regions)
+        .groupBy("region")
+        .agg(
+            F.count(F.lit(1)).alias("n_buildings"),
+            F.sum("square").alias("total_square"),
+            F.sum("population").alias("residents"),
+        )
+    )
+    districts = (
+        regions.groupBy(F.col("region_name").alias("region"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("district").alias("district"))
+        .where("_n = 1")
+    )
+    placed = per_region.join(districts, "region", "left")
+    none = F.lit(None).cast("string")
+    levels = (
+        placed.select(F.lit("region").alias("level"), "district", "region", "n_buildings", "total_square", "residents")
+        .unionByName(placed.groupBy("district").agg(*sums).withColumns({"level": F.lit("district"), "region": none}))
+        .unionByName(
+            placed.groupBy(F.lit("total").alias("level")).agg(*sums).withColumns({"district": none, "region": none})
+        )
+    )
+    return levels.withColumn("square_per_resident", F.try_divide("total_square", "residents"))
+
+
 def _over_clean(body: str) -> str:
     from domstat.operators.cleaning import PARSED_RECORDS_SQL
 
@@ -120,3 +186,36 @@ NORMALIZED_TOP_REGIONS_SQL = _over_clean(
     "ELSE coalesce(a.canonical_name, c.region) END AS region FROM clean c LEFT JOIN aliases a ON a.alias = c.region) "
     "SELECT region, count(*)::BIGINT AS count FROM m GROUP BY region ORDER BY count DESC, region LIMIT 10"
 )
+_CANONICAL_SQL = (
+    _ALIASES_SQL
+    + ", names AS (SELECT region_name AS text, region_name AS name FROM region_directory "
+    "UNION SELECT alias, canonical_name FROM aliases WHERE canonical_name IS NOT NULL "
+    "AND alias NOT IN (SELECT region_name FROM region_directory))"
+)
+SERVICE_COMPANY_REGIONS_SQL = _over_clean(
+    _CANONICAL_SQL
+    + ", b AS (SELECT communal_service_id, coalesce(name, region) AS region, count(*)::BIGINT AS n_buildings "
+    "FROM clean LEFT JOIN names ON text = region GROUP BY 1, 2), "
+    "s AS (SELECT company_id, coalesce(name, region) AS registered_region "
+    "FROM service_companies LEFT JOIN names ON text = region) "
+    "SELECT communal_service_id, region, n_buildings, registered_region, region <> registered_region "
+    "AS outside_registered FROM b LEFT JOIN s ON company_id = communal_service_id"
+)
+CLOSED_COMPANY_BUILDINGS_SQL = _over_clean(
+    "closed AS (SELECT company_id FROM service_companies WHERE closed_on IS NOT NULL) "
+    "SELECT region, count(*)::BIGINT AS n_buildings FROM clean "
+    "WHERE communal_service_id IN (SELECT company_id FROM closed) GROUP BY region"
+)
+FLOOR_AREA_PER_RESIDENT_SQL = _over_clean(
+    _CANONICAL_SQL
+    + ", d AS (SELECT region_name, min(district) AS district FROM region_directory "
+    "GROUP BY 1 HAVING count(*) = 1), "
+    "b AS (SELECT district, coalesce(name, region) AS region, square, population FROM clean "
+    "LEFT JOIN names ON text = region LEFT JOIN d ON region_name = coalesce(name, region) "
+    "WHERE square > 0 AND square < 'Infinity'::DOUBLE), "
+    "l AS (SELECT 'region' AS level, * FROM b UNION ALL SELECT 'district', district, NULL, square, population FROM b "
+    "UNION ALL SELECT 'total', NULL, NULL, square, population FROM b) "
+    "SELECT level, district, region, count(*)::BIGINT AS n_buildings, sum(square) AS total_square, "
+    "sum(population)::BIGINT AS residents, sum(square) / nullif(sum(population), 0) AS square_per_resident "
+    "FROM l GROUP BY level, district, region"
+)

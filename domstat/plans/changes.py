@@ -35,6 +35,17 @@ def change_activity_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.change_activity_by_region(registry.house_changes(spark, data_dir))
 
 
+def change_feed_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentiles of the arrival delay of each source of the feed."""
+    return changes.change_feed_lag_percentiles(registry.house_changes(spark, data_dir))
+
+
+def change_feed_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What merging the feed does to each house of the clean registry rows."""
+    base = cleaning.clean_buildings(registry.house_records(spark, data_dir))
+    return changes.change_feed_impact(base, registry.house_changes(spark, data_dir))
+
+
 def merge_change_feed(
     spark: SparkSession,
     base: DataFrame,

@@ -167,6 +167,28 @@ def normalized_top_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return directory.normalized_top_regions(clean_records(spark, data_dir), registry.region_directory(spark, data_dir))
 
 
+def service_company_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buildings per management company and region, flagged outside the registered region."""
+    return directory.service_company_regions(
+        clean_records(spark, data_dir),
+        registry.service_companies(spark, data_dir),
+        registry.region_directory(spark, data_dir),
+    )
+
+
+def closed_company_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buildings per region whose management company is closed."""
+    companies = registry.service_companies(spark, data_dir)
+    return directory.closed_company_buildings(clean_records(spark, data_dir), companies)
+
+
+def floor_area_per_resident(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Floor area per resident by region, by federal district and in total."""
+    return directory.floor_area_per_resident(
+        clean_records(spark, data_dir), registry.region_directory(spark, data_dir)
+    )
+
+
 def approx_distinct_localities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct towns."""
     return sketches.approx_distinct_localities(clean_records(spark, data_dir))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,7 +11,7 @@ from pyspark.sql import types as T
 
 def read_csv(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: T.StructType | None = None,
     sep: str = ",",
     encoding: str = "UTF-8",
@@ -43,3 +45,40 @@ def read_csv(
             for f in schema.fields
         ]
     )
+
+
+def csv_headers(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The header line of every CSV file in ``folder``, by file; empty for a file without lines."""
+    lines = spark.read.text(folder).select("value", F.col("_metadata.file_path").alias("file"), "_metadata.file_block_start")
+    firsts = (
+        lines.where("file_block_start = 0")
+        .withColumn("line_no", F.monotonically_increasing_id())
+        .groupBy("file")
+        .agg(F.min_by("value", "line_no").alias("header"))
+    )
+    found = {r.file: r.header.removeprefix("\ufeff") for r in firsts.collect()}
+    listed = spark.read.format("binaryFile").load(folder).select("path").collect()
+    names = {f.rsplit("/", 1)[-1] for f in found}
+    return found | {r.path: "" for r in listed if r.path.rsplit("/", 1)[-1] not in names}
+
+
+def read_csv_folder(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """The rows of all CSV files in ``folder``, whose column orders may differ.
+
+    Fails if any file lacks a column of ``schema``.  Quoted fields may hold commas,
+    doubled quotes and line breaks, so each file is read by one task; an empty field,
+    quoted or not, is NULL.
+    """
+    by_header: dict[str, list[str]] = {}
+    for file, header in csv_headers(spark, folder).items():
+        names = [name.strip('"') for name in header.split(",")]
+        missing = [f.name for f in schema.fields if f.name not in names]
+        if missing:
+            raise ValueError(f"{file} lacks columns: {missing}")
+        by_header.setdefault(header, []).append(file)
+    if not by_header:
+        raise ValueError(f"{folder} holds no CSV file")
+    parts = [read_csv(spark, files, schema, multi_line=True, escape='"') for files in by_header.values()]
+    rows = reduce(DataFrame.unionByName, parts)
+    texts = {f.name: F.nullif(f.name, F.lit("")) for f in schema.fields if isinstance(f.dataType, T.StringType)}
+    return rows.withColumns(texts)
