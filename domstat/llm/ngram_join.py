@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from domstat.llm.common import documents, rows_named, stage, use_small_batches
 from domstat.operators.components import connected_components
 
-WORDS, PERCENT = 4, 85
+#: Words in an n-gram, and the hundredths of their union that linked sets share at least.
+WORDS, PERCENT = 5, 80
 #: Sizes in one band, the largest over the smallest; sets that can pass lie in one band or two adjacent ones.
 BAND = 1.5
 #: Segments beyond those needed, as a share of them; each set leaves out its smallest ones.
@@ -125,18 +126,18 @@ def signatures(grams: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     return np.unique(np.concatenate(found)).view(np.int64)
 
 
-def describe(docs: DataFrame) -> DataFrame:
+def describe(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Size, identity, sketch and signatures of each document's set of n-grams."""
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                grams = shingles(text)
+                grams = shingles(text, words)
                 same = np.array([grams.sum(), mixed(grams ^ MIX).sum()], np.uint64).view(np.int64)
                 odd = np.bincount((grams >> np.uint64(55)).astype(np.int64), minlength=BITS) & 1
                 sketch = np.packbits(odd.astype(np.uint8)).view(np.int64)
-                rows.append((doc_id, len(grams), *same.tolist(), *sketch.tolist(), signatures(grams)))
+                rows.append((doc_id, len(grams), *same.tolist(), *sketch.tolist(), signatures(grams, percent)))
             yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "same_a", "same_b", *SKETCH, "signatures"])
 
     use_small_batches(docs.sparkSession)
@@ -146,19 +147,19 @@ def describe(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(features, schema)
 
 
-def _may_pass(a: str, b: str) -> Column:
+def _may_pass(a: str, b: str, percent: int) -> Column:
     """Whether sizes and sketches allow a link between the columns prefixed ``a`` and ``b``."""
     size_a, size_b = F.col(f"{a}_n_shingles"), F.col(f"{b}_n_shingles")
     apart = sum((F.bit_count(F.col(f"{a}_{x}").bitwiseXOR(F.col(f"{b}_{x}"))) for x in SKETCH), F.lit(0))
-    sizes = (100 * size_a >= PERCENT * size_b) & (100 * size_b >= PERCENT * size_a)
-    return sizes & ((100 + PERCENT) * apart <= (100 - PERCENT) * (size_a + size_b))
+    sizes = (100 * size_a >= percent * size_b) & (100 * size_b >= percent * size_a)
+    return sizes & ((100 + percent) * apart <= (100 - percent) * (size_a + size_b))
 
 
 def _prefixed(facts: DataFrame, prefix: str) -> DataFrame:
     return facts.select(*[F.col(c).alias(f"{prefix}_{c}") for c in ("doc_id", "n_shingles", *SKETCH)])
 
 
-def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (``a_doc_id``, ``b_doc_id``) that are linked, judged on their exact sets."""
 
     @F.pandas_udf("boolean")
@@ -168,10 +169,10 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             found = []
             for a, b in zip(left, right, strict=True):
                 if b != last:  # pairs arrive ordered by their second document
-                    last, grams = b, shingles(b)
-                own = shingles(a)
+                    last, grams = b, shingles(b, words)
+                own = shingles(a, words)
                 shared = len(np.intersect1d(own, grams, assume_unique=True))
-                found.append(100 * shared >= PERCENT * (len(own) + len(grams) - shared))
+                found.append(100 * shared >= percent * (len(own) + len(grams) - shared))
             yield pd.Series(found, dtype=bool)
 
     left = texts.select(F.col("doc_id").alias("a_doc_id"), F.col("text").alias("a_text"))
@@ -180,15 +181,15 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.where(linked("a_text", "b_text")).select(F.col("a_doc_id").alias("src"), F.col("b_doc_id").alias("dst"))
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
+def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
 
-    Documents link when their sets share ``PERCENT`` hundredths of their union;
+    Documents link when their sets of ``words``-grams share ``percent`` hundredths of their union;
     ``component_id`` is the smallest doc_id reached by links.  Documents without
     words link with nothing.  Rows that repeat a doc_id are expected to repeat
     its text; a null doc_id is left alone in a component of null.
     """
-    facts = stage(describe(docs), "ngram-sets")
+    facts = stage(describe(docs, words, percent), "ngram-sets")
     # Documents with the same set are one from here on.
     filled = facts.where("n_shingles > 0 AND doc_id IS NOT NULL")
     sets = stage(filled.groupBy("same_a", "same_b").agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies")), "ngram-same")
@@ -199,8 +200,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
     texts = stage(rows_named(docs.select("doc_id", "text"), shared.select("doc_id")), "ngram-texts")
     sketches = facts.select("doc_id", "n_shingles", *SKETCH)
 
-    stars = connected_components(_linked(_central_pairs(shared, sketches), texts))
-    links = _linked(_pairs_between_groups(shared, stars, sketches), texts)
+    stars = connected_components(_linked(_central_pairs(shared, sketches, percent), texts, words, percent))
+    links = _linked(_pairs_between_groups(shared, stars, sketches, percent), texts, words, percent)
     found = connected_components(stars.select(F.col("v").alias("src"), F.col("label").alias("dst")).union(links))
 
     grouped = sets.join(found, F.col("set_id") == F.col("v"), "left").select(
@@ -212,7 +213,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     )
 
 
-def _central_pairs(shared: DataFrame, sketches: DataFrame) -> DataFrame:
+def _central_pairs(shared: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Each document with the document at the centre of most of its signatures.
 
     The centre of a signature is the document that shares the most signatures
@@ -225,10 +226,10 @@ def _central_pairs(shared: DataFrame, sketches: DataFrame) -> DataFrame:
     best = met.groupBy("doc_id").agg(F.max_by("centre", F.struct("times", "centre")).alias("centre"))
     pairs = best.select(F.col("doc_id").alias("a_doc_id"), F.col("centre").alias("b_doc_id"))
     described = pairs.join(_prefixed(sketches, "a"), "a_doc_id").join(_prefixed(sketches, "b"), "b_doc_id")
-    return stage(described.where(_may_pass("a", "b")).select("a_doc_id", "b_doc_id"), "ngram-central")
+    return stage(described.where(_may_pass("a", "b", percent)).select("a_doc_id", "b_doc_id"), "ngram-central")
 
 
-def _pairs_between_groups(shared: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFrame:
+def _pairs_between_groups(shared: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Pairs that share a signature, may pass, and aren't in one group yet.
 
     Of each signature's groups the largest is never paired with itself, and
@@ -250,7 +251,7 @@ def _pairs_between_groups(shared: DataFrame, groups: DataFrame, sketches: DataFr
     others = side("a").where("a_label <> main").drop("main")
     apart = (F.col("a_label") != F.col("b_label")) & ((F.col("b_label") == F.col("main")) | (F.col("a_doc_id") < F.col("b_doc_id")))
     same = F.col("x.signature") == F.col("y.signature")
-    met = others.alias("x").join(side("b").alias("y"), same & apart & _may_pass("a", "b"))
+    met = others.alias("x").join(side("b").alias("y"), same & apart & _may_pass("a", "b", percent))
     return stage(met.select("a_doc_id", "b_doc_id").distinct(), "ngram-between")
 
 
@@ -260,5 +261,5 @@ def without_near_copies(docs: DataFrame) -> DataFrame:
 
 
 def near_document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The group of near-copies that each document belongs to."""
-    return near_copies(documents(spark, data_dir))
+    """The group of near-copies that each document belongs to: 85 hundredths of the word 4-grams are shared."""
+    return near_copies(documents(spark, data_dir), words=4, percent=85)

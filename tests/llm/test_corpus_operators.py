@@ -106,18 +106,19 @@ def test_buckets_split_until_none_is_overfull():
     assert exact_dedup.split_buckets(np.array([1, 1]), 6).tolist() == [0, 0]
 
 
-def test_near_copies(docs, corpus):
+@pytest.mark.parametrize(("words", "percent"), [(4, 85), (5, 80)])
+def test_near_copies(docs, corpus, words, percent):
     sets = {}
     for i, t in corpus:
         w = words_of(lowered(t))
-        sets[i] = {tuple(w[k : k + 4]) for k in range(max(1, len(w) - 3))} if w else set()
+        sets[i] = {tuple(w[k : k + words]) for k in range(max(1, len(w) - words + 1))} if w else set()
     group = {i: i for i in sets}
     for a in sets:
         for b in sets:
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = {i: new if g == old else g for i, g in group.items()}
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.near_copies(docs).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.near_copies(docs, words, percent).collect()}
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
