@@ -77,23 +77,39 @@ def bands(largest: int) -> list[int]:
     return starts
 
 
+def crowding(grams: int, count: int, left_out: float = 0) -> float:
+    """Cost of the unrelated sets that share one of ``count`` segments of ``grams`` n-grams.
+
+    Segments vary in size as a binomial distribution does, and the smallest ones,
+    which cost the most, make up the share ``left_out``.
+    """
+    part, sizes = min(1 / count, 1 - 1e-9), np.arange(63)
+    steps = np.maximum(grams - sizes, 0) / (sizes + 1) * part / (1 - part)
+    chance = np.exp(grams * np.log1p(-part)) * np.cumprod(np.concatenate([[1.0], steps]))
+    kept = np.diff(np.maximum(np.cumsum(chance), left_out), prepend=left_out)
+    return CROWD * float((kept / 2.0 ** np.arange(64)).sum()) / (1 - left_out)
+
+
 @cache
 def allocation(band: int, percent: int = PERCENT) -> tuple[int, int]:
     """Segments of a band that must be equal, and segments that may differ by one n-gram.
 
     With D the largest difference in the band, e equal and d loose segments find
     every pair if e + 2d > D.  A loose segment is larger and so more telling, but costs a
-    signature for each n-gram in it; the cheapest mix is taken.
+    signature for each n-gram in it; the cheapest of up to 17 mixes is taken.
     """
     largest = bands(1 << 40)[band + 1] - 1
     needed = most_different(largest, largest, percent) + 1
 
     def cost(loose: int) -> float:
         equal = needed - 2 * loose
-        size = largest / (equal + loose)
-        return equal * (1 + CROWD / 2**size) + loose * (1 + size) * (1 + CROWD / 2 ** (size - 1))
+        if not loose:
+            count = int(equal * (1 + SPARE))
+            return equal * (1 + crowding(largest, count, 1 - equal / count))
+        count = equal + loose
+        return equal * (1 + crowding(largest, count)) + loose * (1 + largest / count) * (1 + 2 * crowding(largest, count))
 
-    loose = min(range(needed // 2 + 1), key=cost)
+    loose = min(np.linspace(0, needed // 2, 17).astype(int).tolist(), key=cost)
     return needed - 2 * loose, loose
 
 
