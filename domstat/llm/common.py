@@ -43,9 +43,20 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     What follows no longer depends on the steps before it, and a lost
     executor loses none of it.
     """
+    return write_stage(df, name)[0]
+
+
+def write_stage(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """What ``stage`` returns, and the new folder that holds it, for ``remove_stage``."""
     path = state_path(df.sparkSession, "corpus", f"{name}-{new_version()}")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def remove_stage(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``write_stage`` made in this run, once nothing reads it any more."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def ascii_lower(text: Column) -> Column:

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from domstat.llm.common import documents, rows_named, stage, use_small_batches
+from domstat.llm.common import documents, remove_stage, rows_named, stage, use_small_batches, write_stage
 from domstat.operators.components import connected_components
 
 #: Words in an n-gram, and the hundredths of their union that linked sets share at least.
@@ -210,9 +210,10 @@ def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     filled = facts.where("n_shingles > 0 AND doc_id IS NOT NULL")
     sets = stage(filled.groupBy("same_a", "same_b").agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies")), "ngram-same")
     first = facts.join(sets.select(F.col("set_id").alias("doc_id")), "doc_id", "left_semi")
-    entries = stage(first.select("doc_id", F.explode("signatures").alias("signature")), "ngram-entries")
+    entries, entries_path = write_stage(first.select("doc_id", F.explode("signatures").alias("signature")), "ngram-entries")
     counts = entries.groupBy("signature").agg(F.count("*").alias("n")).where("n > 1")
     shared = stage(entries.join(stage(counts, "ngram-counts"), "signature").select("signature", "doc_id"), "ngram-shared")
+    remove_stage(docs.sparkSession, entries_path)  # by far the largest table here, and most of it met nothing
     texts = stage(rows_named(docs.select("doc_id", "text"), shared.select("doc_id")), "ngram-texts")
     sketches = facts.select("doc_id", "n_shingles", *SKETCH)
 
