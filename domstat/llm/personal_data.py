@@ -44,6 +44,32 @@ def _iban(value: Column) -> Column:
     return F.aggregate(F.split(moved, ""), F.lit(0), lambda rest, char: F.when(char == "", rest).otherwise(add(rest, char))) == 1
 
 
+#: Characters of an account number after country and check digits, for the countries that use them.
+IBAN_LENGTHS = {
+    11: "NO",
+    12: "BE",
+    14: "DK FI FK FO GL NL SD",
+    15: "MK SI",
+    16: "AT BA EE KZ LT LU MN XK",
+    17: "CH HR LI LV",
+    18: "BG BH CR DE GB GE IE ME RS VA",
+    19: "AE GI IL IQ OM SO TL",
+    20: "AD CZ ES MD PK RO SA SE SK TN VG",
+    21: "AO CV GW LY MZ PT ST",
+    22: "DZ IR IS TR",
+    23: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    24: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    25: "BR EG PS QA UA",
+    26: "JO KW MU YE",
+    27: "MT SC",
+    28: "LC",
+    29: "RU",
+}
+_IBAN = "|".join(
+    rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length}}}" for length, countries in IBAN_LENGTHS.items()
+)
+
+
 class Kind(NamedTuple):
     """A kind of personal data.  ``hint`` is a cheap test that any text with a match passes."""
 
@@ -89,7 +115,7 @@ KINDS = [
     Kind(
         "iban",
         "[A-Z]{2}[0-9]{2}",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+        rf"(?<![A-Za-z0-9])(?:{_IBAN})(?![A-Za-z0-9])",
         _iban,
         "iban|account|konto|compte|cuenta",
     ),

@@ -209,6 +209,16 @@ def test_personal_data(spark):
     assert clean[:3] == ["[EMAIL][EMAIL] x@y mail [EMAIL]", "[IP].[IP] 300.1.1.1 [IP]", "[PHONE] +44"] and clean[7] is None
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # the usual sample numbers, of no real account
+    british, german, norwegian = "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "NO93 8601 1117 947"
+    after = ["", " Please pay", " EUR 20", " BIC", " 7 days", f" {german}", ". Thanks"]
+    texts = [number + rest for number in (british, german, norwegian) for rest in after] + [british + "X", british + "1"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = [r.text for r in personal_data.redact_documents(frame).orderBy("doc_id").collect()]
+    assert clean == [("[IBAN]" + rest).replace(german, "[IBAN]") for rest in after] * 3 + texts[-2:]
+
+
 def test_language_on_held_out_documents(spark):
     langs = {r.doc_id: r.lang for r in documents(spark, data_dir("sf0.01")).select("doc_id", "lang").collect()}
     held = [r for r in language_id.document_languages(spark, data_dir("sf0.01")).collect() if r.held_out]
