@@ -2,8 +2,9 @@
 
 A crawler that gets the answer "not modified" stores a revisit record without a
 page.  Its page is that of the latest earlier full response for the same address,
-if their validators agree; headers that may change without the page are taken from
-the revisit, the others from the response.
+never an error, a redirect or a part of a page, if their validators agree; headers
+that may change without the page are taken from the revisit, the others from the
+response.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-NOT_MODIFIED = 304
+#: Statuses of a complete page, and of a revisit that found it unmodified.
+COMPLETE, NOT_MODIFIED = 200, 304
 #: Headers that describe the stored page or one connection; a revisit never replaces them.
 KEPT_HEADERS = [
     "connection",
@@ -67,7 +69,7 @@ def latest_responses(records: DataFrame) -> DataFrame:
     responses at one instant, the largest record_id counts.
     """
     moment = F.unix_micros("captured_at")
-    full = F.when(F.col("status") != NOT_MODIFIED, F.struct(moment.alias("at"), F.col("record_id").alias("id")))
+    full = F.when(F.col("status") == COMPLETE, F.struct(moment.alias("at"), F.col("record_id").alias("id")))
     timed = records.select(
         "record_id", "status", canonical_url(F.col("url")).alias("page"), moment.alias("at"), full.alias("response")
     ).withColumn("day", F.floor(F.col("at") / 86_400_000_000))
@@ -88,12 +90,12 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     last_modified, digest and headers.  Returned are record_id, page_record_id (the record
     that holds the page, or null), headers and outcome:
 
-    * ``full``: the record holds its own page;
+    * ``full``: the record holds its own page, or its own error, redirect or part of a page;
     * ``same``: a validator that both records have agrees (entity tag, else
       modification date, else digest of the page);
     * ``unchecked``: they have no validator in common, and the response is taken;
     * ``changed``: the validators disagree, so the page is unknown;
-    * ``missing``: there is no earlier response, or url or time is null.
+    * ``missing``: there is no earlier full response, or url or time is null.
     """
     facts = records.select(
         "record_id",
@@ -104,7 +106,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         lower_names(F.col("headers")).alias("headers"),
     )
     revisits = facts.where(F.col("status") == NOT_MODIFIED).join(latest_responses(records), "record_id", "left")
-    responses = facts.where(F.col("status") != NOT_MODIFIED).alias("r")
+    responses = facts.where(F.col("status") == COMPLETE).alias("r")
     met = revisits.alias("v").join(responses, F.col("v.response_id") == F.col("r.record_id"), "left")
     agree = F.coalesce(*[F.col(f"v.{x}") == F.col(f"r.{x}") for x in ("etag", "last_modified", "digest")])
     outcome = (

@@ -284,6 +284,18 @@ def test_revisits(spark):
     assert got[2][2] == {"content-length": "9", "date": "d2"}
 
 
+def test_revisits_pass_over_errors_redirects_and_parts(spark):
+    # made-up crawl records: a page, other answers on the same and the next day, each followed by a revisit
+    answers = [(1, 100, 200), (2, 200, 404), (3, 300, 304), (4, 400, 206), (5, 500, 304), (6, 90_000, 503), (7, 180_000, 301), (8, 270_000, 304)]
+    nothing = [F.lit(None).cast("string").alias(c) for c in ("etag", "last_modified", "digest")]
+    records = spark.createDataFrame(answers, "record_id long, at long, status int").select(
+        "*", F.lit("http://example.org/").alias("url"), F.timestamp_seconds("at").alias("captured_at"),
+        *nothing, F.create_map().cast("map<string,string>").alias("headers"),
+    )
+    got = {r.record_id: (r.outcome, r.page_record_id) for r in revisits.resolve_revisits(records).collect()}
+    assert got == {i: ("unchecked", 1) if status == 304 else ("full", i) for i, _, status in answers}
+
+
 def test_empty_tables(empty):
     path = vocabulary("word_bpe_49k.json")
     results = [
