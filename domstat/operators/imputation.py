@@ -80,11 +80,14 @@ def predict_years(targets: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def impute_missing_year(raw: DataFrame, clean: DataFrame, max_year: int = 2024) -> DataFrame:
-    """Registry rows whose year text gives no year, with an estimated year."""
+    """Registry rows whose year text gives no year, with an estimated year.
+
+    Rows without a building id are estimated from the other sources.
+    """
     text = F.col("maintenance_year")
-    unreadable = raw.where(
-        F.col("house_id").isNotNull() & extract_year(text, max_year).isNull()
-    ).select("house_id", "region", "locality_name", "address", F.col("maintenance_year").alias("year_text"))
+    unreadable = raw.where(extract_year(text, max_year).isNull()).select(
+        "house_id", "region", "locality_name", "address", F.col("maintenance_year").alias("year_text")
+    )
     same_id = clean.groupBy("house_id").agg(
         lower_median("maintenance_year").cast("bigint").alias("y_same_id"), F.count(F.lit(1)).alias("n_same_id")
     )

@@ -134,6 +134,18 @@ def test_year_estimates(spark):
     assert err.n_hidden > 0 and err.mae <= err.baseline_mae * 1.25
 
 
+def test_years_are_estimated_without_a_building_id(spark):
+    clean = jobs.clean_buildings(spark, data_dir("sf0.001"))
+    row = clean.select("region", "locality_name", "address").first()
+    raw = spark.createDataFrame(
+        [(None, *row, "1976г."), (None, *row, None)],
+        "house_id string, region string, locality_name string, address string, maintenance_year string",
+    )
+    found = {r.year_text: r for r in imputation.impute_missing_year(raw, clean).collect()}
+    assert (found["1976г."].predicted_year, found["1976г."].basis) == (1976, "text")
+    assert found[None].predicted_year is not None and found[None].basis in ("street", "locality", "region", "all")
+
+
 def test_long_alternating_chain_is_one_component(spark):
     n = 500
     links = [(1, n)] + [(i, i - 1) for i in range(n, 2, -1)]
