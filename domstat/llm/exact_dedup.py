@@ -99,8 +99,20 @@ def find_copies(docs: DataFrame, capacity: int = BUCKET_ENTRIES, key_bits: int =
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
-    return rows_named(docs, build_index(docs).select("keep_id"))
+    """One row of ``docs`` for each distinct text, with all its columns.
+
+    A doc_id that stands on one row decides by itself.  Rows that share a doc_id, or
+    have none, are told apart by their texts, and one of equal rows stays.
+    """
+    kept = build_index(docs).select("keep_id", "text_sha256")
+    shared = stage(docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"), "shared-ids")
+    if shared.isEmpty():
+        return rows_named(docs, kept.select("keep_id"))
+    own = kept.join(shared, F.col("keep_id").eqNullSafe(F.col("doc_id")), "left_anti").select("keep_id")
+    rows = rows_named(docs, shared).withColumn("_sha256", F.sha2(_normal(F.col("text")), 256))
+    entry = (F.col("_sha256") == F.col("text_sha256")) & F.col("doc_id").eqNullSafe(F.col("keep_id"))
+    once = rows.join(kept, entry, "left_semi").dropDuplicates(["doc_id", "_sha256"]).drop("_sha256")
+    return rows_named(docs, own).unionByName(once)
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -273,8 +273,17 @@ def _pairs_between_groups(shared: DataFrame, groups: DataFrame, sketches: DataFr
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay when one document of each group does: the one with the smallest doc_id."""
-    return rows_named(docs, near_copies(docs).where("component_id <=> doc_id").select("doc_id"))
+    """The rows of ``docs`` that stay when one document of each group does: the one with the smallest doc_id.
+
+    Where a doc_id is null or stands on several rows, hashes of doc_id and text take the
+    place of all ids, and the smallest hash stays.  Equal rows are expected to be gone.
+    """
+    unclear = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 OR doc_id IS NULL")
+    if unclear.isEmpty():
+        return rows_named(docs, near_copies(docs).where("component_id <=> doc_id").select("doc_id"))
+    named = docs.withColumns({"_doc_id": F.col("doc_id"), "doc_id": F.xxhash64("doc_id", "text")})
+    kept = rows_named(named, near_copies(named).where("component_id <=> doc_id").select("doc_id"))
+    return kept.withColumn("doc_id", F.col("_doc_id")).drop("_doc_id")
 
 
 def near_document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

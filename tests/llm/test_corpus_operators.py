@@ -89,6 +89,18 @@ def test_exact_copies(docs, corpus):
     assert kept.columns == docs.columns and kept.count() == len(groups)
 
 
+def test_copies_go_where_ids_repeat_or_are_missing(spark):
+    long = prose(200)
+    near = edited(long, 1)
+    rows = [(1, "a"), (1, "a"), (2, "b"), (2, "c"), (3, "c"), (None, "d"), (None, "d"), (None, "e"), (4, "e"), (5, long), (5, "f"), (None, near)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = exact_dedup.without_copies(docs)
+    want = [(1, "a"), (2, "b"), (3, "c"), (4, "e"), (5, "f"), (5, long), (None, "d"), (None, near)]
+    assert Counter(map(tuple, kept.collect())) == Counter(want)
+    apart = Counter(map(tuple, ngram_join.without_near_copies(kept).collect()))
+    assert apart in [Counter(x for x in want if x[1] != copy) for copy in (long, near)]
+
+
 def test_exact_copies_match_sql(spark):
     import duckdb
 
