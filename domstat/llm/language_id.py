@@ -129,9 +129,14 @@ def train(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageMode
     return fit(np.stack([np.frombuffer(r.features, np.float32) for r in rows]), np.array([r.lang for r in rows]))
 
 
+def has_letters(texts: pd.Series) -> pd.Series:
+    """Whether each text has a letter; null has none."""
+    return pd.Series([t is not None and any(map(str.isalpha, t)) for t in texts], dtype=bool)
+
+
 def languages_of(texts: pd.Series, model: LanguageModel | None) -> pd.DataFrame:
     """``lang_pred``, ``score`` and ``ambiguous`` of each text."""
-    known = np.array([model is not None and t is not None and any(map(str.isalpha, t)) for t in texts], bool)
+    known = has_letters(texts).to_numpy() & (model is not None)
     found = pd.DataFrame({"lang_pred": UNDETERMINED, "score": 0.0, "ambiguous": False}, index=range(len(texts)))
     if known.any():
         parts = [texts[known].iloc[i : i + TOGETHER] for i in range(0, int(known.sum()), TOGETHER)]
@@ -162,19 +167,10 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
 def with_language(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold text in some language, with all their columns.
 
-    The model is fitted on the labelled rows of ``docs``.  Rejected are texts
-    that are null or hold no letter; an ambiguous text still is in a language.
-    Without any labelled row there is nothing to tell languages by, and all rows stay.
+    Rejected are texts that are null or hold no letter.  Any other text gets some
+    language from a model, if an ambiguous one, so none is needed to decide.
     """
-    model = train(docs)
-    if model is None:
-        return docs
-
-    @F.pandas_udf("boolean")
-    def spoken(texts: pd.Series) -> pd.Series:
-        return languages_of(texts, model)["lang_pred"] != UNDETERMINED
-
-    return docs.where(spoken("text"))
+    return docs.where(F.pandas_udf(has_letters, "boolean")("text"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -250,6 +250,12 @@ def test_language_on_held_out_documents(spark):
     assert all(0 <= r.score <= 1 for r in held)
 
 
+def test_texts_without_letters_go_even_if_no_row_has_a_language(spark):
+    rows = [(1, "été", None), (2, "12 + 3", None), (3, None, None), (4, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert [r.doc_id for r in language_id.with_language(docs).collect()] == [1]
+
+
 def test_codewords_lie_apart():
     for n in (2, 3, 4, 12, 60):
         codes = language_id.codewords(n)
