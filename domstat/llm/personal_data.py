@@ -20,7 +20,7 @@ SHAPE, CHECKED, CONTEXT, ENOUGH = 40, 30, 30, 70
 NEARBY = 40
 
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
-_SPAN = "struct<start:int,end:int,rank:int,kind:string,score:int>"
+_SPAN = "struct<start:int,rank:int,end:int,kind:string,score:int>"
 
 
 def _digits(value: Column) -> Column:
@@ -157,8 +157,8 @@ def _spans(text: Column, rank: int, kind: Kind) -> Column:
         score = score if kind.name == "id_number" else F.when(kind.check(x["value"]), score).otherwise(0)
         return F.struct(
             x["start"].alias("start"),
-            (x["start"] + F.length(x["value"])).alias("end"),
             F.lit(rank).alias("rank"),
+            (x["start"] + F.length(x["value"])).alias("end"),
             F.lit(kind.name).alias("kind"),
             score.alias("score"),
         )
@@ -170,7 +170,7 @@ def _spans(text: Column, rank: int, kind: Kind) -> Column:
 def personal_data(text: Column) -> Column:
     """All spans of personal data in ``text``, by start and kind; null counts as empty.
 
-    An array of structs: start, end, rank (the kind's place in ``KINDS``), kind
+    An array of structs: start, rank (the kind's place in ``KINDS``), end, kind
     and score (0 to 100).  Spans of one kind never overlap; of two kinds they may.
     """
     whole = F.coalesce(text, F.lit(""))
