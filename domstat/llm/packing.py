@@ -128,9 +128,14 @@ def _tokenizer(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
     return Tokenizer.from_file(path), {}
 
 
-def _folded(text: str) -> str:
-    """``text`` in lower case where the vocabulary's own normalisation comes to the same; else as it is."""
+def _folded(text: str, special: list[str]) -> str:
+    """``text`` in lower case where the vocabulary comes to the same ids for it; else as it is.
+
+    It looks for its ``special`` tokens before it folds, so none may appear by folding.
+    """
     low = text.lower()
+    if any(low.count(token) != text.count(token) for token in special):
+        return text
     if text.isascii() or ("Σ" not in text and is_normalized("NFC", text) and is_normalized("NFC", low)):
         return low
     return text
@@ -166,8 +171,9 @@ def token_ids(texts: list[str], path: str) -> Iterator[bytes]:
     spaces are encoded on their own, each distinct one once.
     """
     tokenizer, known = _tokenizer(path)
+    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     for i in range(0, len(texts), TOGETHER):
-        parts = [_folded(t).replace("\n", " ").split(" ") for t in texts[i : i + TOGETHER]]
+        parts = [_folded(t, special).replace("\n", " ").split(" ") for t in texts[i : i + TOGETHER]]
         if len(known) >= REMEMBERED:
             forget_newest(known, REMEMBERED // 2)
         new = {word: _stem(word) for word in set().union(*parts) if word not in known}
