@@ -152,10 +152,13 @@ def repeated_positions(docs: DataFrame, keep_first: bool) -> DataFrame:
         level, path = write_stage(level, "repeat-cells")
         if width > 1:
             inner = level.groupBy("inner").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("mixed"))
-            level, alive = write_stage(level.join(inner.where("n > 1").drop("n"), "inner").drop("inner"), "repeat-candidates")
+            # joins read stored counts, as Spark splits a frequent key only where both sides are shuffled for the join
+            inner = write_stage(inner.where("n > 1").drop("n"), "repeat-counts")[0]
+            level, alive = write_stage(level.join(inner, "inner").drop("inner"), "repeat-candidates")
             remove_stage(spark, path)
         group = level.groupBy("whole").agg(F.count("*").alias("n"), F.min(place).alias("first"))
-        copies = level.join(group.where("n > 1"), "whole").where(place != F.col("first") if keep_first else ~F.col("settled"))
+        group = write_stage(group.where("n > 1").drop("n", *["first"] * (not keep_first)), "repeat-groups")[0]
+        copies = level.join(group, "whole").where(place != F.col("first") if keep_first else ~F.col("settled"))
         copies = write_stage(copies.select("row", "lo", "hi"), "repeat-places")[0]
         found = copies if found is None else found.union(copies)
         if width > 1:

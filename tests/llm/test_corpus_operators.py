@@ -175,6 +175,13 @@ def test_encoding_matches_the_tokenizers_library(spark, docs, corpus):
     assert decoded == {i: t or "" for i, t in corpus}
 
 
+def test_special_tokens_in_capitals_are_ordinary_text():
+    path = vocabulary("word_bpe_49k.json")
+    texts = ["<|ENDOFTEXT|>", "A <|endoftext|> b", "One<|EndOfText|> <|endoftext|>Two", "<|STARTOFTEXT|>, X."]
+    own = [np.frombuffer(ids, "<u4").tolist() for ids in packing.token_ids(texts, path)]
+    assert own == [x.ids for x in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+
+
 def test_packing(docs, corpus):
     path = vocabulary("word_bpe_49k.json")
     packed = packing.pack_documents(docs, path, capacity=256, keep_ids=True).cache()
@@ -233,6 +240,17 @@ def test_personal_data(spark):
     assert clean[:3] == ["[EMAIL][EMAIL] x@y mail [EMAIL]", "[IP].[IP] 300.1.1.1 [IP]", "[PHONE] +44"] and clean[7] is None
 
 
+def test_spans_with_one_start_follow_the_order_of_kinds(spark):
+    # made-up numbers and addresses that serve as mailbox names
+    texts = ["card 4111111111111111@example.org", "1.2.3.4@example.org 1.2.3.4"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = frame.select("doc_id", personal_data.personal_data(F.col("text")).alias("s")).orderBy("doc_id").collect()
+    assert [[(x.kind, x.start, x.end) for x in r.s] for r in found] == [
+        [("email", 5, 33), ("card", 5, 21)],
+        [("email", 0, 19), ("ip", 0, 7), ("ip", 20, 27)],
+    ]
+
+
 def test_account_numbers_end_where_their_country_says(spark):
     # the usual sample numbers, of no real account
     british, german, norwegian = "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "NO93 8601 1117 947"
