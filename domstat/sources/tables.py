@@ -29,7 +29,8 @@ def ensure_database(spark: SparkSession, name: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
 
 
-def _quoted(name: str) -> str:
+def quoted(name: str) -> str:
+    """The table's name as SQL writes it."""
     db, table = _split(name)
     return f"`{db}`.`{table}`" if db else f"`{table}`"
 
@@ -38,7 +39,7 @@ def create_table(spark: SparkSession, name: str, schema: T.StructType, replace:
     """Create an empty Parquet table (dropping an older one if ``replace``)."""
     ensure_database(spark, name)
     if replace:
-        spark.sql(f"DROP TABLE IF EXISTS {_quoted(name)}")
+        spark.sql(f"DROP TABLE IF EXISTS {quoted(name)}")
     spark.catalog.createTable(name, source="parquet", schema=schema)
 
 
@@ -63,7 +64,7 @@ def write_sorted(df: DataFrame, path: str, sort_by: Sequence[str] | str | None =
 def point_table(spark: SparkSession, name: str, path: str) -> None:
     """Make catalog table ``name`` read the Parquet data at ``path``."""
     ensure_database(spark, name)
-    q = _quoted(name)
+    q = quoted(name)
     if spark.catalog.tableExists(name):
         if spark.table(name).schema == spark.read.parquet(path).schema:
             spark.sql(f"ALTER TABLE {q} SET LOCATION '{path}'")  # one step: there is always a table to read

@@ -8,8 +8,9 @@ from pyspark.sql import types as T
 
 from domstat.operators import changes as ops
 from domstat.operators import cleaning
-from domstat.schema import CLEAN_SCHEMA
-from domstat.sources import registry
+from domstat.session import new_version
+from domstat.sources import partitioned, registry
+from domstat.sources.tables import read_table
 from domstat.streaming import common
 
 # Event-time watermark of the hourly counts.  A change is counted only if it
@@ -19,6 +20,9 @@ from domstat.streaming import common
 # and their state released.
 WATERMARK_DELAY = "26 hours"
 
+#: The served table that the feed is merged into as it arrives.
+CURRENT_TABLE = "domstat.buildings_current"
+
 COUNTS_SCHEMA = T.StructType(
     [
         T.StructField("window_start", T.TimestampType()),
@@ -71,38 +75,41 @@ def changes_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_counts_result(spark, state)
 
 
-def merge_batch(batch: DataFrame, batch_id: int, state: str) -> None:
-    """Record one micro-batch of the feed: per-house winners and rejects."""
+def merge_batch(batch: DataFrame, batch_id: int, state: str, table: str) -> None:
+    """Merge one micro-batch of the feed into ``table``; its winners and rejects are kept under ``state``."""
     good, bad = ops.valid_changes(batch)
     winners = good.groupBy("house_id").agg(F.max(F.struct("changed_at", "change_id", "op", "row")).alias("m"))
-    common.write_batch(winners, f"{state}/winners", batch_id)
+    common.write_batch(winners.select("house_id", "m.*"), f"{state}/winners", batch_id)
     common.write_batch(bad, f"{state}/quarantine", batch_id)
+    stored = batch.sparkSession.read.parquet(f"{state}/winners/{common.BATCH_COLUMN}={batch_id}")
+    partitioned.merge_changes(stored, table)
 
 
-def merged_table(spark: SparkSession, base: DataFrame, state: str) -> DataFrame:
-    """The served table: the starting rows with every recorded winner applied.
+def start_merging(
+    spark: SparkSession, records: DataFrame, source: str, table: str, rows_per_range: int = partitioned.ROWS_PER_RANGE
+) -> str:
+    """The state folder of the stream that keeps ``table`` current.
 
-    The winner of a house is the greatest (changed_at, change_id) over all
-    batches, so a change arriving after a later one never overwrites it.
+    A table that was started from the same ``source`` goes on where it stopped; else it is
+    created from the clean rows of ``records`` and the stream begins anew.
     """
-    path = f"{state}/winners"
-    if not common._exists(spark, path):
-        return base.select(CLEAN_SCHEMA.names)
-    logged = spark.read.parquet(path)
-    latest = logged.groupBy("house_id").agg(F.max("m").alias("m")).select(
-        "house_id", F.col("m.op").alias("op"), F.col("m.row").alias("row")
-    )
-    return ops.apply_changes(base, latest)
+    if partitioned.table_property(spark, table, "source") != source:
+        state = f"{source}/{new_version()}"
+        width = partitioned.range_width(records.select("house_id"), rows_per_range)
+        partitioned.create_keyed(cleaning.clean_buildings(records), table, width, {"source": source, "state": state})
+    return partitioned.table_property(spark, table, "state")
 
 
-def apply_change_feed_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Merge the change feed of ``data_dir`` into its clean registry rows as a stream."""
-    state = common.stream_dir(spark, "apply_change_feed_stream", data_dir, registry.HOUSE_CHANGES, registry.HOUSE_RECORDS)
+def apply_change_feed_stream(
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, table: str = CURRENT_TABLE
+) -> DataFrame:
+    """Keep ``table`` current: the clean registry rows of ``data_dir`` with its change feed merged in as it arrives."""
+    source = common.stream_dir(spark, "apply_change_feed_stream", data_dir, registry.HOUSE_CHANGES, registry.HOUSE_RECORDS)
+    state = start_merging(spark, registry.house_records(spark, data_dir), source, table)
     query = common.start_batch_stream(
         feed_stream(spark, data_dir, max_files_per_trigger),
-        lambda df, batch_id: merge_batch(df, batch_id, state),
+        lambda df, batch_id: merge_batch(df, batch_id, state, table),
         f"{state}/checkpoint",
     )
     common.run_to_end(query)
-    base = cleaning.clean_buildings(registry.house_records(spark, data_dir))
-    return merged_table(spark, base, state)
+    return read_table(spark, table)

@@ -14,7 +14,7 @@ from domstat.operators import changes as change_ops
 from domstat.plans import changes as change_jobs
 from domstat.plans import extracts as extract_jobs
 from domstat.plans import reports as jobs
-from domstat.sources import registry
+from domstat.sources import registry, tables
 from domstat.streaming import changes as change_streams
 from domstat.streaming import common
 from domstat.streaming import extracts as extract_streams
@@ -66,17 +66,22 @@ def test_feed_merge_stream_matches_batch(spark, tmp_path):
     feed = registry.house_changes(spark, path)
     landing = str(tmp_path / "landing")
     land(feed, landing, 5, ["received_at", "change_id"])
-    state = str(tmp_path / "state")
+    table = "domstat.test_current"
+    records = registry.house_records(spark, path)
+    state = change_streams.start_merging(spark, records, str(tmp_path / "state"), table, rows_per_range=2000)
     for pattern in ["/part00[123]", "/part*"]:
+        assert change_streams.start_merging(spark, records, str(tmp_path / "state"), table) == state
         stream = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1).parquet(landing + pattern)
         query = common.start_batch_stream(
-            stream, lambda df, batch_id: change_streams.merge_batch(df, batch_id, state), state + "/checkpoint"
+            stream, lambda df, batch_id: change_streams.merge_batch(df, batch_id, state, table), state + "/checkpoint"
         )
         common.run_to_end(query)
-    base = jobs.clean_buildings(spark, path)
-    got = change_streams.merged_table(spark, base, state)
-    want = change_ops.apply_change_feed(base, feed)
-    assert rows(got) == rows(want)
+        so_far = spark.read.schema(feed.schema).parquet(landing + pattern)
+        want = rows(change_ops.apply_change_feed(jobs.clean_buildings(spark, path), so_far))
+        assert rows(tables.read_table(spark, table)) == want
+    # a batch that is merged again, as after an interruption, changes nothing
+    change_streams.merge_batch(spark.read.schema(feed.schema).parquet(landing + "/part002"), 99, state, table)
+    assert rows(tables.read_table(spark, table)) == want
 
 
 def test_extract_ingest_loads_each_file_once(spark, tmp_path):
@@ -88,10 +93,11 @@ def test_extract_ingest_loads_each_file_once(spark, tmp_path):
         lines.where(lines.file_name == name).coalesce(1).write.parquet(os.path.join(landing, f"f{i:03d}"))
     # the first file lands a second time; it must not be loaded twice
     lines.where(lines.file_name == files[0]).coalesce(1).write.parquet(os.path.join(landing, "zzz_again"))
-    state = str(tmp_path / "state")
+    table = "domstat.test_landed"
     for _ in range(2):
-        common.run_to_end(extract_streams.ingest(spark, landing + "/*", state, max_files_per_trigger=3))
-    got = extract_streams.loaded_table(spark, state)
+        state = extract_streams.start_loading(spark, str(tmp_path / "state"), table)
+        common.run_to_end(extract_streams.ingest(spark, landing + "/*", state, table, max_files_per_trigger=3))
+    got = tables.read_table(spark, table)
     want = extract_jobs.load_extracts(spark, lines, "domstat.test_extract_ingest")["table"]
     assert rows(got) == rows(want)
 
