@@ -200,13 +200,12 @@ def changes_per_hour(changes: DataFrame, max_lateness: str = ONE_DAY) -> DataFra
     )
 
 
-def valid_changes(changes: DataFrame, max_year: int = 2024) -> tuple[DataFrame, DataFrame]:
-    """Split the feed into applicable changes and the ones to quarantine.
+def judge_changes(changes: DataFrame) -> DataFrame:
+    """Every change of the feed with its cleaned record, or the reason why it doesn't apply.
 
     A change applies when its op is a delete, or an insert or update whose
     record, with the change's house_id, passes the cleaning rules.  The
-    applicable changes carry the cleaned record as ``row``; the others
-    carry a ``reason``.
+    cleaned record is in ``row``; ``reason`` is NULL for applicable changes.
     """
     flat = changes.select(
         "change_id",
@@ -232,14 +231,28 @@ def valid_changes(changes: DataFrame, max_year: int = 2024) -> tuple[DataFrame,
         .when(~ok, F.lit("record"))
         .alias("reason"),
     )
+    return marked
+
+
+def split_changes(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Judged changes as the applicable ones and the ones to quarantine."""
     good = marked.where(F.col("reason").isNull()).drop("reason", "record")
     bad = marked.where(F.col("reason").isNotNull()).drop("row")
     return good, bad
 
 
-def latest_valid_changes(changes: DataFrame, max_year: int = 2024) -> DataFrame:
+def valid_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The applicable changes of the feed, and the ones to quarantine."""
+    return split_changes(judge_changes(changes))
+
+
+def latest_valid_changes(changes: DataFrame) -> DataFrame:
     """Per house, the winning applicable change: greatest (changed_at, change_id)."""
-    good, _ = valid_changes(changes, max_year)
+    return latest_changes(valid_changes(changes)[0])
+
+
+def latest_changes(good: DataFrame) -> DataFrame:
+    """Per house, the greatest (changed_at, change_id) of applicable changes."""
     return (
         good.groupBy("house_id")
         .agg(F.max(F.struct("changed_at", "change_id", "op", "row")).alias("m"))
@@ -265,9 +278,9 @@ def apply_changes(base: DataFrame, winners: DataFrame) -> DataFrame:
     return kept.select(CLEAN_COLUMNS).unionByName(upserts.select(CLEAN_COLUMNS))
 
 
-def apply_change_feed(base: DataFrame, changes: DataFrame, max_year: int = 2024) -> DataFrame:
+def apply_change_feed(base: DataFrame, changes: DataFrame) -> DataFrame:
     """The clean table after merging the whole change feed into it."""
-    return apply_changes(base, latest_valid_changes(changes, max_year))
+    return apply_changes(base, latest_valid_changes(changes))
 
 
 def change_feed_impact(base: DataFrame, changes: DataFrame) -> DataFrame:

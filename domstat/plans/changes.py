@@ -56,15 +56,20 @@ def merge_change_feed(
     """Merge ``feed`` into the clean table ``base`` and replace ``table``.
 
     Invalid changes are stored in ``<table>_quarantine``.  The merge only
-    depends on its inputs, so a rerun gives the same table.
+    depends on its inputs, so a rerun gives the same table.  The feed is parsed once,
+    and merged rows are stored before they are sorted, as that reads them twice.
     """
-    _, bad = changes.valid_changes(feed)
+    good, bad = changes.split_changes(tables.stored_step(changes.judge_changes(feed), "judged-changes"))
     tables.replace_table(bad, quarantine_table or f"{table}_quarantine", sort_by="change_id")
-    tables.replace_table(changes.apply_change_feed(base, feed), table, sort_by="house_id")
+    winners = tables.stored_step(changes.latest_changes(good), "latest-changes")
+    tables.replace_table(tables.stored_step(changes.apply_changes(base, winners), "merged-buildings"), table)
     return tables.read_table(spark, table)
 
 
 def apply_change_feed(spark: SparkSession, data_dir: str, table: str = MERGED_TABLE) -> DataFrame:
-    """The clean registry rows with the whole change feed merged in."""
-    base = cleaning.clean_buildings(registry.house_records(spark, data_dir))
+    """The clean registry rows with the whole change feed merged in.
+
+    Raw rows are dealt out by building before they are parsed, which the merge needs anyway.
+    """
+    base = cleaning.clean_buildings(registry.house_records(spark, data_dir).repartition("house_id"))
     return merge_change_feed(spark, base, registry.house_changes(spark, data_dir), table)

@@ -6,6 +6,7 @@ DataFrame; column pruning and filters reach the Parquet scan.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def delivery(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A key of what table ``name`` holds now: it changes with the names, sizes and times of its files."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    listed = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    facts = sorted(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}" for f in listed)
+    return hashlib.sha256("\n".join(facts).encode()).hexdigest()
+
+
 def house_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw registry rows."""
     return read_table(spark, data_dir, HOUSE_RECORDS)

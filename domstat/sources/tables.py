@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from domstat.session import new_version, warehouse_dir
+from domstat.session import new_version, state_path, warehouse_dir
 
 
 def _split(name: str) -> tuple[str | None, str]:
@@ -49,15 +49,26 @@ def table_root(spark: SparkSession, name: str, root: str | None = None) -> str:
     return f"{base}/served/{name.replace('.', '/')}"
 
 
-def write_sorted(df: DataFrame, path: str, sort_by: Sequence[str] | str | None = "house_id") -> None:
+def stored_step(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back, for rows that several later steps read."""
+    path = state_path(df.sparkSession, "steps", f"{name}-{new_version()}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_sorted(
+    df: DataFrame, path: str, sort_by: Sequence[str] | str | None = "house_id", ranged: bool = False
+) -> None:
     """Write ``df`` as Parquet, range-partitioned and sorted by ``sort_by``.
 
     Range partitioning gives each output file a disjoint key range, so the
-    Parquet min/max statistics let readers skip files on key filters.
+    Parquet min/max statistics let readers skip files on key filters.  Spark runs what
+    comes before it twice, the first time for a sample of the keys.  Rows that take much
+    work are therefore partitioned before it; ``ranged`` says that they are.
     """
     if sort_by:
         keys = [sort_by] if isinstance(sort_by, str) else list(sort_by)
-        df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        df = (df if ranged else df.repartitionByRange(*keys)).sortWithinPartitions(*keys)
     df.write.mode("errorifexists").parquet(path)
 
 
@@ -79,15 +90,33 @@ def replace_table(
     name: str,
     sort_by: Sequence[str] | str | None = "house_id",
     root: str | None = None,
+    ranged: bool = False,
+    source: str = "",
 ) -> str:
-    """Replace table ``name`` by the rows of ``df``; returns the new version's path."""
+    """Replace table ``name`` by the rows of ``df``; returns the new version's path.
+
+    ``ranged`` says that the rows are range-partitioned by ``sort_by`` already.
+    ``source`` is kept with the table, for ``table_source``.
+    """
     spark = df.sparkSession
     path = f"{table_root(spark, name, root)}/{new_version()}"
-    write_sorted(df, path, sort_by)
+    write_sorted(df, path, sort_by, ranged)
+    if table_source(spark, name):
+        spark.sql(f"ALTER TABLE {quoted(name)} SET TBLPROPERTIES ('source' = '')")  # of the old content
     point_table(spark, name, path)
+    if source:
+        spark.sql(f"ALTER TABLE {quoted(name)} SET TBLPROPERTIES ('source' = '{source}')")
     return path
 
 
+def table_source(spark: SparkSession, name: str) -> str:
+    """What ``replace_table`` was told of where the table's content comes from; empty if unknown."""
+    if not spark.catalog.tableExists(name):
+        return ""
+    found = spark.sql(f"SHOW TBLPROPERTIES {quoted(name)}").where("key = 'source'").first()
+    return found["value"] if found else ""
+
+
 def write_table(df: DataFrame, name: str, sort_by: str | None = "house_id", mode: str = "overwrite") -> None:
     """Write rows into a catalog table, binding columns by name.
 

@@ -14,7 +14,7 @@ def plan_of(df) -> str:
 
 
 def test_served_top_rows_push_filter_and_take_ordered(spark):
-    stored = refresh.publish(spark, data_dir("sf0.001"), "domstat.test_plan")
+    stored = refresh.served_table(spark, data_dir("sf0.001"), "domstat.test_plan")
     plan = plan_of(reports.top_rows(stored))
     assert "TakeOrderedAndProject" in plan
     assert "PushedFilters: [IsNotNull(square), GreaterThan(square,60.0)]" in plan
