@@ -14,6 +14,8 @@ changes very often is pre-aggregated before the shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -283,6 +285,46 @@ def apply_change_feed(base: DataFrame, changes: DataFrame) -> DataFrame:
     return apply_changes(base, latest_valid_changes(changes))
 
 
+def monthly_building_stock(base: DataFrame, changes: DataFrame) -> DataFrame:
+    """Buildings and residents per region at the end of every month with a valid change.
+
+    A building's last valid change of a month takes back what it stood for before, its rows in
+    the clean table ``base`` or an earlier change, and adds its new row.  These differences
+    are summed by month and region, so the table is never built again for each month, and
+    running totals over the months give the stock.
+    """
+    good, _ = valid_changes(changes)
+    month = F.trunc(utc_day(F.col("changed_at")), "month")
+    last = good.groupBy("house_id", month.alias("month")).agg(F.max(F.struct("changed_at", "change_id", "op", "row")).alias("m"))
+    stands = F.when(F.col("m.op") != "delete", F.struct("m.row.region", "m.row.population"))
+    states = last.select("house_id", "month", stands.alias("new"))
+    house = Window.partitionBy("house_id").orderBy("month")  # one row for each month
+    states = states.withColumns({"old": F.lag("new").over(house), "first": F.row_number().over(house) == 1}).checkpoint()
+    start, end = states.agg(F.min("month"), F.max("month")).first()
+
+    def counted(rows: DataFrame, when: Column, sign: int, building: str = "") -> DataFrame:
+        population = F.col(f"{building}population")
+        return rows.select(when.alias("month"), F.col(f"{building}region").alias("region"), F.lit(sign).alias("n"), (sign * population).alias("residents"))
+
+    changed = base.join(states.where("first").select("house_id", "month"), "house_id")
+    differences = [
+        counted(base, F.lit(start).cast("date"), 1),
+        counted(changed, F.col("month"), -1),
+        counted(states.where("old IS NOT NULL"), F.col("month"), -1, "old."),
+        counted(states.where("new IS NOT NULL"), F.col("month"), 1, "new."),
+    ]
+    moves = reduce(DataFrame.union, differences).groupBy("region", "month").agg(F.sum("n").alias("n"), F.sum("residents").alias("residents"))
+    region = Window.partitionBy("region").orderBy("month")
+    totals = moves.select(
+        "region", "month", F.sum("n").over(region).alias("n_buildings"), F.sum("residents").over(region).alias("residents"),
+        F.coalesce(F.add_months(F.lead("month").over(region), -1), F.lit(end).cast("date")).alias("until"),
+    )
+    monthly = totals.withColumn("month", F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))))
+    return monthly.where("n_buildings > 0").join(states.select("month").distinct(), "month", "left_semi").select(
+        "month", "region", "n_buildings", "residents"
+    )
+
+
 def change_feed_impact(base: DataFrame, changes: DataFrame) -> DataFrame:
     """Houses that merging the feed adds to, removes from or changes in the clean table ``base``.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from domstat.operators import changes, cleaning
+from domstat.session import checkpoint_dir
 from domstat.sources import registry, tables
 
 MERGED_TABLE = "domstat.buildings_merged"
@@ -46,6 +47,13 @@ def change_feed_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.change_feed_impact(base, registry.house_changes(spark, data_dir))
 
 
+def monthly_building_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buildings and residents per region at the end of every month of the feed."""
+    checkpoint_dir(spark)
+    base = cleaning.clean_buildings(registry.house_records(spark, data_dir))
+    return changes.monthly_building_stock(base, registry.house_changes(spark, data_dir))
+
+
 def merge_change_feed(
     spark: SparkSession,
     base: DataFrame,

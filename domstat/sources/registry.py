@@ -16,6 +16,7 @@ HOUSE_CHANGES = "house_changes"
 EXTRACT_LINES = "extract_lines"
 SERVICE_COMPANIES = "service_companies"
 REGION_DIRECTORY = "region_directory"
+SITE_SURVEYS = "site_surveys"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -59,3 +60,8 @@ def service_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Directory of regions with their known spelling variants."""
     return read_table(spark, data_dir, REGION_DIRECTORY)
+
+
+def site_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Building positions measured on site."""
+    return read_table(spark, data_dir, SITE_SURVEYS)
