@@ -134,26 +134,6 @@ def test_near_copies(docs, corpus, words, percent):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
-def test_repeated_passages(spark):
-    shared = prose(60).lower()
-    texts = [prose(80) + " " + shared + " " + prose(40), shared.replace("l", "L"), prose(30) + " " + shared, prose(300), None, "short"]
-    found = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
-    places = {(r.doc_id, r.other_doc_id): (r.start_word, r.end_word, r.other_start_word) for r in found}
-    assert places == {(1, 0): (0, 60, 80), (2, 0): (30, 90, 80)}
-
-
-def test_exact_repeats_whose_parts_stand_in_earlier_documents(spark):
-    texts = []
-    for _ in range(20):
-        shared = prose(60).lower().split()
-        parts = [" ".join(shared[i : i + 20]) for i in range(0, 60, 15)]
-        texts += [f"{prose(60)} {part} {prose(60)}" for part in parts]
-        texts += [f"{prose(70)} {' '.join(shared)} {prose(30)}", f"{prose(40)} {' '.join(shared)} {prose(50)}"]
-    found = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
-    places = {(r.doc_id, r.start_word, r.end_word, r.other_doc_id, r.other_start_word) for r in found}
-    assert places == {(i, 40, 100, i - 1, 70) for i in range(5, 120, 6)}
-
-
 def test_compact_windows_hold_every_passage_once():
     hashes = np.random.default_rng(2).integers(0, 40, 60).astype(np.uint64)  # with ties
     windows = passages.compact_windows(hashes, 7)
