@@ -217,9 +217,14 @@ def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     texts = stage(rows_named(docs.select("doc_id", "text"), shared.select("doc_id")), "ngram-texts")
     sketches = facts.select("doc_id", "n_shingles", *SKETCH)
 
-    stars = connected_components(_linked(_central_pairs(shared, sketches, percent), texts, words, percent))
-    links = _linked(_pairs_between_groups(shared, stars, sketches, percent), texts, words, percent)
-    found = connected_components(stars.select(F.col("v").alias("src"), F.col("label").alias("dst")).union(links))
+    groups = connected_components(_linked(_central_pairs(shared, sketches, percent), texts, words, percent))
+    while True:  # large groups come together here, before all pairs that are left are compared
+        links = stage(_linked(_drawn_pairs(shared, groups, sketches, percent), texts, words, percent), "ngram-links")
+        if links.isEmpty():
+            break
+        groups = connected_components(_as_links(groups).union(links))
+    links = _linked(_pairs_between_groups(shared, groups, sketches, percent), texts, words, percent)
+    found = connected_components(_as_links(groups).union(links))
 
     grouped = sets.join(found, F.col("set_id") == F.col("v"), "left").select(
         "same_a", "same_b", F.coalesce("label", "set_id").alias("group_id")
@@ -246,14 +251,40 @@ def _central_pairs(shared: DataFrame, sketches: DataFrame, percent: int) -> Data
     return stage(described.where(_may_pass("a", "b", percent)).select("a_doc_id", "b_doc_id"), "ngram-central")
 
 
+def _as_links(groups: DataFrame) -> DataFrame:
+    return groups.select(F.col("v").alias("src"), F.col("label").alias("dst"))
+
+
+def _placed(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """``shared`` with the ``label`` of each document's group."""
+    placed = shared.join(groups.toDF("doc_id", "label"), "doc_id", "left")
+    return stage(placed.withColumn("label", F.coalesce("label", "doc_id")), "ngram-placed")
+
+
+def _drawn_pairs(shared: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Each document with one member of the largest other group under each of its signatures.
+
+    The member is drawn anew for each signature and each state of the group, so a document
+    meets many members of a large group, at one row for each of its signatures.
+    """
+    placed = _placed(shared, groups)
+    drawn = F.max_by("doc_id", F.xxhash64("doc_id", "signature", "label")).alias("member")
+    sizes = placed.groupBy("signature", "label").agg(F.count("*").alias("size"), drawn)
+    largest = sizes.groupBy("signature").agg(F.max(F.struct("size", "label", "member")).alias("main"), F.count("*").alias("labels"))
+    largest = stage(largest.where("labels > 1").select("signature", "main.member", F.col("main.label").alias("main")), "ngram-largest")
+    pairs = placed.join(largest, "signature").where("label <> main")
+    pairs = pairs.select(F.col("doc_id").alias("a_doc_id"), F.col("member").alias("b_doc_id")).distinct()
+    described = pairs.join(_prefixed(sketches, "a"), "a_doc_id").join(_prefixed(sketches, "b"), "b_doc_id")
+    return stage(described.where(_may_pass("a", "b", percent)).select("a_doc_id", "b_doc_id"), "ngram-drawn")
+
+
 def _pairs_between_groups(shared: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Pairs that share a signature, may pass, and aren't in one group yet.
 
     Of each signature's groups the largest is never paired with itself, and
     signatures within one group are not looked at again.
     """
-    placed = shared.join(groups.toDF("doc_id", "label"), "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
-    placed = stage(placed, "ngram-placed")
+    placed = _placed(shared, groups)
     sizes = placed.groupBy("signature", "label").agg(F.count("*").alias("size"))
     mixed_ones = sizes.groupBy("signature").agg(
         F.max_by("label", F.struct("size", "label")).alias("main"), F.count("*").alias("labels")
