@@ -27,6 +27,8 @@ PER_LANGUAGE = 400
 BITS = 63
 #: A best language that is less likely than this much above the second is flagged.
 CLEAR = 0.1
+#: Least score of a text that is taken to be in a language.
+LIKELY = 0.5
 UNDETERMINED = "und"
 #: Characters whose n-grams are counted at once; longer texts take several rounds.
 ROUND = 1 << 20
@@ -165,12 +167,19 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
 
 
 def with_language(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold text in some language, with all their columns.
+    """The rows of ``docs`` whose text is in some language, with all their columns.
 
-    Rejected are texts that are null or hold no letter.  Any other text gets some
-    language from a model, if an ambiguous one, so none is needed to decide.
+    The model is fitted on the labelled rows of ``docs``.  Rejected are texts that are null or
+    hold no letter, and those for which no language is as likely as all others together.  Without
+    any labelled row there is nothing to tell languages by, and all texts with letters stay.
     """
-    return docs.where(F.pandas_udf(has_letters, "boolean")("text"))
+    model = train(docs)
+
+    @F.pandas_udf("boolean")
+    def spoken(texts: pd.Series) -> pd.Series:
+        return has_letters(texts) if model is None else languages_of(texts, model)["score"] >= LIKELY
+
+    return docs.where(spoken("text"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -254,6 +254,16 @@ def test_texts_without_letters_go_even_if_no_row_has_a_language(spark):
     assert [r.doc_id for r in language_id.with_language(docs).collect()] == [1]
 
 
+def test_mixtures_of_languages_are_in_none(spark):
+    docs = documents(spark, data_dir("sf0.01"))
+    plain = docs.where("lang IS NOT NULL AND length(text) BETWEEN 300 AND 3000").select("doc_id", "text", "lang")
+    parts = {r.lang: r.text for r in plain.groupBy("lang").agg(F.min("text").alias("text")).collect()}
+    mixed = " ".join(w for words in zip(*[t.split() for t in parts.values()]) for w in words)
+    kept = language_id.with_language(plain.union(spark.createDataFrame([(-1, mixed, None)], plain.schema)))
+    ids = {r.doc_id for r in kept.collect()}
+    assert -1 not in ids and len(ids) >= 0.99 * plain.count()
+
+
 def test_codewords_lie_apart():
     for n in (2, 3, 4, 12, 60):
         codes = language_id.codewords(n)
