@@ -6,9 +6,11 @@ The estimate comes from the best available source, in this order:
    is not part of a longer number, even when glued to letters (``1976г.``)
    or behind a later-than-allowed year (``2025 2009``);
 2. other rows of the same building id that have a valid year;
-3. the lower median year of the most specific group of known buildings
-   with enough members: the same street of the same town, then the town,
-   then the region, then all buildings.  Group medians are exact and
+3. the median years of known buildings around it: all of them, its region, its town
+   and its street.  Each narrower group moves the estimate towards its own median, the more
+   the more buildings it has, so a few odd buildings in a street count for little.
+
+Group medians are exact and
 cheap to compute at any scale: a year takes at most a few hundred values,
 so each group's value counts are combined map-side.  For "before <year>"
 texts the estimate is capped just below the stated year.
@@ -28,7 +30,8 @@ LEVELS = [
     ("locality", ["region", "locality_name"]),
     ("region", ["region"]),
 ]
-MIN_SUPPORT = 20
+#: A group with so many known buildings counts as much as all wider groups together.
+EVEN_WEIGHT = 20
 
 # A year candidate that may touch letters, but not other digits.
 LENIENT_YEAR = r"(?<![0-9])(1[5-9][0-9]{2}|20[0-2][0-9])(?![0-9])"
@@ -58,7 +61,7 @@ def year_models(known: DataFrame) -> dict[str, DataFrame]:
         models[name] = known.groupBy(*keys).agg(
             lower_median("maintenance_year").cast("bigint").alias(f"y_{name}"),
             F.count(F.lit(1)).alias(f"n_{name}"),
-        ).where(F.col(f"n_{name}") >= MIN_SUPPORT)
+        )
     models["all"] = known.agg(
         lower_median("maintenance_year").cast("bigint").alias("y_all"), F.count(F.lit(1)).alias("n_all")
     )
@@ -66,14 +69,18 @@ def year_models(known: DataFrame) -> dict[str, DataFrame]:
 
 
 def predict_years(targets: DataFrame, known: DataFrame) -> DataFrame:
-    """``targets`` with ``predicted_year``, the level used as ``basis`` and its support."""
+    """``targets`` with ``predicted_year``, the narrowest level with known buildings as ``basis``, and their number."""
     models = year_models(known)
     out = _with_street(targets)
     for name, keys in LEVELS:
         out = out.join(models[name], keys, "left")
     # The overall median is one row: a bounded broadcast.
     out = out.join(F.broadcast(models["all"]), how="left")
-    pred = F.coalesce(*[F.col(f"y_{n}") for n, _ in LEVELS], F.col("y_all"))
+    pred = F.col("y_all").cast("double")
+    for name, _ in reversed(LEVELS):
+        year, n = F.col(f"y_{name}"), F.col(f"n_{name}")
+        pred = F.when(year.isNull(), pred).otherwise((n * year + EVEN_WEIGHT * pred) / (n + EVEN_WEIGHT))
+    pred = F.round(pred).cast("bigint")
     basis = F.coalesce(*[F.when(F.col(f"y_{n}").isNotNull(), F.lit(n)) for n, _ in LEVELS], F.lit("all"))
     support = F.coalesce(*[F.col(f"n_{n}") for n, _ in LEVELS], F.col("n_all"))
     return out.withColumns({"predicted_year": pred, "basis": basis, "support": support})

@@ -131,7 +131,19 @@ def test_year_estimates(spark):
     truth = {r.house_id: int(r.year_text[:4]) for r in est.collect()}
     assert all(r.predicted_year == truth[r.house_id] and r.basis == "text" for r in est.collect())
     err = imputation.holdout_error(clean).first()
-    assert err.n_hidden > 0 and err.mae <= err.baseline_mae * 1.25
+    assert err.n_hidden > 0 and err.mae <= err.baseline_mae * 1.05  # places say little about years in these tables
+
+
+def test_year_estimates_follow_streets_and_towns(spark):
+    # made-up towns that were built in one period, some streets later than the rest, and streets of few houses
+    rows = []
+    for town in range(20):
+        for street in range(10):
+            year = 1900 + 5 * town + (40 if street == 0 else 0)
+            rows += [("r", f"t{town}", f"s{street}, {i}", year + i % 7) for i in range(60 if street < 5 else 3)]
+    clean = spark.createDataFrame(rows, "region string, locality_name string, address string, maintenance_year bigint")
+    err = imputation.holdout_error(clean).first()
+    assert err.mae < 0.25 * err.baseline_mae
 
 
 def test_years_are_estimated_without_a_building_id(spark):
