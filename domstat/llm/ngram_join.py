@@ -255,10 +255,10 @@ def _as_links(groups: DataFrame) -> DataFrame:
     return groups.select(F.col("v").alias("src"), F.col("label").alias("dst"))
 
 
-def _placed(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """``shared`` with the ``label`` of each document's group."""
+def _placed(shared: DataFrame, groups: DataFrame) -> tuple[DataFrame, str]:
+    """``shared`` with the ``label`` of each document's group, and the folder that holds it."""
     placed = shared.join(groups.toDF("doc_id", "label"), "doc_id", "left")
-    return stage(placed.withColumn("label", F.coalesce("label", "doc_id")), "ngram-placed")
+    return write_stage(placed.withColumn("label", F.coalesce("label", "doc_id")), "ngram-placed")
 
 
 def _drawn_pairs(shared: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -267,7 +267,7 @@ def _drawn_pairs(shared: DataFrame, groups: DataFrame, sketches: DataFrame, perc
     The member is drawn anew for each signature and each state of the group, so a document
     meets many members of a large group, at one row for each of its signatures.
     """
-    placed = _placed(shared, groups)
+    placed, path = _placed(shared, groups)
     drawn = F.max_by("doc_id", F.xxhash64("doc_id", "signature", "label")).alias("member")
     sizes = placed.groupBy("signature", "label").agg(F.count("*").alias("size"), drawn)
     largest = sizes.groupBy("signature").agg(F.max(F.struct("size", "label", "member")).alias("main"), F.count("*").alias("labels"))
@@ -275,7 +275,9 @@ def _drawn_pairs(shared: DataFrame, groups: DataFrame, sketches: DataFrame, perc
     pairs = placed.join(largest, "signature").where("label <> main")
     pairs = pairs.select(F.col("doc_id").alias("a_doc_id"), F.col("member").alias("b_doc_id")).distinct()
     described = pairs.join(_prefixed(sketches, "a"), "a_doc_id").join(_prefixed(sketches, "b"), "b_doc_id")
-    return stage(described.where(_may_pass("a", "b", percent)).select("a_doc_id", "b_doc_id"), "ngram-drawn")
+    drawn_pairs = stage(described.where(_may_pass("a", "b", percent)).select("a_doc_id", "b_doc_id"), "ngram-drawn")
+    remove_stage(shared.sparkSession, path)
+    return drawn_pairs
 
 
 def _pairs_between_groups(shared: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -284,13 +286,14 @@ def _pairs_between_groups(shared: DataFrame, groups: DataFrame, sketches: DataFr
     Of each signature's groups the largest is never paired with itself, and
     signatures within one group are not looked at again.
     """
-    placed = _placed(shared, groups)
+    placed, path = _placed(shared, groups)
     sizes = placed.groupBy("signature", "label").agg(F.count("*").alias("size"))
     mixed_ones = sizes.groupBy("signature").agg(
         F.max_by("label", F.struct("size", "label")).alias("main"), F.count("*").alias("labels")
     )
     open_rows = placed.join(mixed_ones.where("labels > 1").drop("labels"), "signature").join(sketches, "doc_id")
-    open_rows = stage(open_rows, "ngram-open")
+    open_rows, open_path = write_stage(open_rows, "ngram-open")
+    remove_stage(shared.sparkSession, path)
 
     def side(prefix: str) -> DataFrame:
         facts = [F.col(c).alias(f"{prefix}_{c}") for c in ("doc_id", "label", "n_shingles", *SKETCH)]
@@ -300,7 +303,9 @@ def _pairs_between_groups(shared: DataFrame, groups: DataFrame, sketches: DataFr
     apart = (F.col("a_label") != F.col("b_label")) & ((F.col("b_label") == F.col("main")) | (F.col("a_doc_id") < F.col("b_doc_id")))
     same = F.col("x.signature") == F.col("y.signature")
     met = others.alias("x").join(side("b").alias("y"), same & apart & _may_pass("a", "b", percent))
-    return stage(met.select("a_doc_id", "b_doc_id").distinct(), "ngram-between")
+    between = stage(met.select("a_doc_id", "b_doc_id").distinct(), "ngram-between")
+    remove_stage(shared.sparkSession, open_path)
+    return between
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
