@@ -87,6 +87,18 @@ def test_exact_copies(docs, corpus):
         assert sorted(map(tuple, got.collect())) == sorted(want)
     kept = exact_dedup.without_copies(docs)
     assert kept.columns == docs.columns and kept.count() == len(groups)
+    # repeated ids, beside columns named like those of the index
+    clashing = docs.union(docs).toDF("doc_id", "text", "text_sha256", "bucket")
+    kept = exact_dedup.without_copies(clashing)
+    assert kept.columns == clashing.columns and kept.count() == len(groups)
+
+
+def test_directory_doubles_until_every_bucket_fits(docs):
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("key"))
+    directory = exact_dedup.build_directory(keyed, capacity=4)
+    buckets = directory.place(keyed.select("key").distinct()).groupBy("bucket").count()
+    sizes = [r["count"] for r in buckets.collect()]
+    assert max(sizes) <= 4 and sum(sizes) == keyed.select("key").distinct().count()
 
 
 def test_copies_go_where_ids_repeat_or_are_missing(spark):
