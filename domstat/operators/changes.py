@@ -325,6 +325,30 @@ def monthly_building_stock(base: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def service_company_transfers(base: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every valid change that moves a building from one management company to another.
+
+    A house's rows in the clean table ``base`` stand before its first change where they name
+    one company; after a delete there is none to move from.
+    """
+    good, _ = valid_changes(changes)
+    company = F.when(F.col("op") != "delete", F.col("row.communal_service_id")).alias("company")
+    feed = distinct_changes(good.select("house_id", "changed_at", "change_id", company))
+    named = base.groupBy("house_id").agg(F.min("communal_service_id").alias("company"), F.max("communal_service_id").alias("_other"))
+    start = named.where("company = _other").selectExpr(
+        "house_id", "CAST(NULL AS TIMESTAMP) AS changed_at", "CAST(NULL AS BIGINT) AS change_id", "company"
+    )
+    day = F.coalesce(utc_day(F.col("changed_at")), F.lit("0001-01-01").cast("date"))  # starting rows come first
+    linked = next_in_order(start.unionByName(feed), "house_id", ["changed_at", "change_id", "company"], day)
+    return linked.where("company <> next.company").selectExpr(
+        "next.change_id AS change_id",
+        "house_id",
+        "next.changed_at AS transferred_at",
+        "company AS from_company_id",
+        "next.company AS to_company_id",
+    )
+
+
 def change_feed_impact(base: DataFrame, changes: DataFrame) -> DataFrame:
     """Houses that merging the feed adds to, removes from or changes in the clean table ``base``.
 

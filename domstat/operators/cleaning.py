@@ -125,6 +125,22 @@ def reject_report(raw: DataFrame, max_year: int = 2024) -> DataFrame:
     )
 
 
+def repair_number(c: Column) -> Column:
+    """Number text without white space, a leading approximation sign or a trailing unit, and with decimal points.
+
+    The units are square metres and people.  Text that already parses keeps its value.
+    """
+    bare = F.regexp_replace(c, r"(?U)\s+", "")
+    return F.translate(F.regexp_replace(bare, r"^≈|(м2|чел\.)$", ""), ",", ".")
+
+
+def recover_rejected_rows(raw: DataFrame, max_year: int = 2024) -> DataFrame:
+    """Typed buildings from the raw rows that cleaning drops only for how their numbers are written."""
+    dropped = raw.where(reject_reason(raw, max_year).isNotNull())
+    repaired = {c: repair_number(F.col(c)) for c in ("square", "population", "communal_service_id")}
+    return clean_buildings(dropped.withColumns(repaired), max_year)
+
+
 def apply_scalar(
     df: DataFrame,
     col: str,
@@ -155,6 +171,7 @@ __all__ = [
     "is_complete",
     "parse_fields",
     "parse_raw_fields",
+    "recover_rejected_rows",
     "reject_reason",
     "reject_report",
 ]
@@ -238,6 +255,21 @@ REJECT_REPORT_SQL = (
     AND sq IS NOT NULL AND NOT isnan(sq) AND pop IS NOT NULL, false)"""
 )
 
+# Rows that are clean after the repair of their numbers, less those that were clean before.
+_REPAIR_SQL = ", ".join(
+    rf"""replace(regexp_replace(regexp_replace(regexp_replace({c},
+    '[\s\x0B\x{{85}}\x{{A0}}\x{{1680}}\x{{2000}}-\x{{200A}}\x{{2028}}\x{{2029}}\x{{202F}}\x{{205F}}\x{{3000}}]', '', 'g'),
+    '^≈', ''), '(м2|чел\.)$', ''), ',', '.') AS {c}"""
+    for c in ("square", "population", "communal_service_id")
+)
+RECOVERED_ROWS_SQL = (
+    f"WITH repaired AS (SELECT * REPLACE ({_REPAIR_SQL}) FROM house_records), {PARSED_RECORDS_SQL}, "
+    + PARSED_RECORDS_SQL.replace("house_records", "repaired")
+    .replace("parsed_records", "parsed_repaired")
+    .replace("clean AS", "clean_repaired AS")
+    + " SELECT * FROM clean_repaired EXCEPT ALL SELECT * FROM clean"
+)
+
 
 def clean_columns_of(df: DataFrame, max_year: int = 2024) -> tuple[list[Column], Column]:
     """Cleaned served columns of raw-shaped rows, and whether the row survives.

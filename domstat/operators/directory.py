@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from domstat.functions import period_label, period_of
+from domstat.functions.places import is_point
 from domstat.operators.reports import top_groups
 
 
@@ -116,6 +118,42 @@ def closed_company_buildings(clean: DataFrame, companies: DataFrame) -> DataFram
     return served.groupBy("region").agg(F.sum("n").alias("n_buildings"))
 
 
+def region_districts(regions: DataFrame) -> DataFrame:
+    """The district of every region that exactly one directory row names."""
+    named = regions.groupBy(F.col("region_name").alias("region")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("district").alias("district")
+    )
+    return named.where("_n = 1").select("region", "district")
+
+
+def latest_surveys(surveys: DataFrame) -> DataFrame:
+    """The position that each house's latest usable survey measured, and its date."""
+    usable = surveys.where(is_point(F.col("latitude"), F.col("longitude")))
+    latest = usable.groupBy("house_id").agg(F.max(F.struct("surveyed_on", "survey_id", "latitude", "longitude")).alias("m"))
+    return latest.select(
+        "house_id",
+        F.col("m.latitude").alias("survey_latitude"),
+        F.col("m.longitude").alias("survey_longitude"),
+        F.col("m.surveyed_on").alias("surveyed_on"),
+    )
+
+
+def reporting_rows(buildings: DataFrame, regions: DataFrame, companies: DataFrame, surveys: DataFrame) -> DataFrame:
+    """Every row of ``buildings`` with what the directories and surveys say of it.
+
+    Each lookup has one row for a key, so rows are neither lost nor multiplied.
+    """
+    names = companies.select(F.col("company_id").alias("communal_service_id"), "company_name")
+    return (
+        canonical_region(buildings, regions)
+        .join(region_districts(regions), "region", "left")
+        .join(names, "communal_service_id", "left")
+        .join(latest_surveys(surveys), "house_id", "left")
+        .withColumn("period_str", period_label(period_of(F.col("maintenance_year"))))
+        .select(*buildings.columns, "district", "company_name", "period_str", "survey_latitude", "survey_longitude", "surveyed_on")
+    )
+
+
 def floor_area_per_resident(clean: DataFrame, regions: DataFrame) -> DataFrame:
     """Floor area per resident of the country, each federal district and each region.
 
@@ -133,12 +171,7 @@ def floor_area_per_resident(clean: DataFrame, regions: DataFrame) -> DataFrame:
             F.sum("population").alias("residents"),
         )
     )
-    districts = (
-        regions.groupBy(F.col("region_name").alias("region"))
-        .agg(F.count(F.lit(1)).alias("_n"), F.min("district").alias("district"))
-        .where("_n = 1")
-    )
-    placed = per_region.join(districts, "region", "left")
+    placed = per_region.join(region_districts(regions), "region", "left")
     none = F.lit(None).cast("string")
     levels = (
         placed.select(F.lit("region").alias("level"), "district", "region", "n_buildings", "total_square", "residents")
@@ -186,14 +219,14 @@ NORMALIZED_TOP_REGIONS_SQL = _over_clean(
     "ELSE coalesce(a.canonical_name, c.region) END AS region FROM clean c LEFT JOIN aliases a ON a.alias = c.region) "
     "SELECT region, count(*)::BIGINT AS count FROM m GROUP BY region ORDER BY count DESC, region LIMIT 10"
 )
-_CANONICAL_SQL = (
+CANONICAL_NAMES_SQL = (
     _ALIASES_SQL
     + ", names AS (SELECT region_name AS text, region_name AS name FROM region_directory "
     "UNION SELECT alias, canonical_name FROM aliases WHERE canonical_name IS NOT NULL "
     "AND alias NOT IN (SELECT region_name FROM region_directory))"
 )
 SERVICE_COMPANY_REGIONS_SQL = _over_clean(
-    _CANONICAL_SQL
+    CANONICAL_NAMES_SQL
     + ", b AS (SELECT communal_service_id, coalesce(name, region) AS region, count(*)::BIGINT AS n_buildings "
     "FROM clean LEFT JOIN names ON text = region GROUP BY 1, 2), "
     "s AS (SELECT company_id, coalesce(name, region) AS registered_region "
@@ -207,7 +240,7 @@ CLOSED_COMPANY_BUILDINGS_SQL = _over_clean(
     "WHERE communal_service_id IN (SELECT company_id FROM closed) GROUP BY region"
 )
 FLOOR_AREA_PER_RESIDENT_SQL = _over_clean(
-    _CANONICAL_SQL
+    CANONICAL_NAMES_SQL
     + ", d AS (SELECT region_name, min(district) AS district FROM region_directory "
     "GROUP BY 1 HAVING count(*) = 1), "
     "b AS (SELECT district, coalesce(name, region) AS region, square, population FROM clean "

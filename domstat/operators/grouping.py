@@ -15,10 +15,11 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from domstat.functions.places import EARTH_RADIUS
 from domstat.operators.components import connected_components
 
-#: Metres within which two points are one building, and the earth's radius in metres.
-REACH, EARTH_RADIUS = 5.0, 6_371_000.0
+#: Metres within which two points are one building.
+REACH = 5.0
 ADDRESS_PARTS = ["region", "locality_name", "address"]
 
 

@@ -54,6 +54,12 @@ def monthly_building_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.monthly_building_stock(base, registry.house_changes(spark, data_dir))
 
 
+def service_company_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buildings that the feed moves from one management company to another."""
+    base = cleaning.clean_buildings(registry.house_records(spark, data_dir))
+    return changes.service_company_transfers(base, registry.house_changes(spark, data_dir))
+
+
 def merge_change_feed(
     spark: SparkSession,
     base: DataFrame,

@@ -18,6 +18,11 @@ def reject_report(spark: SparkSession, data_dir: str, table: str = "domstat.reje
     return tables.read_table(spark, table)
 
 
+def recover_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed buildings from rows that cleaning drops only for how their numbers are written."""
+    return cleaning.recover_rejected_rows(registry.house_records(spark, data_dir))
+
+
 def locality_rule() -> Callable[[str | None], str | None]:
     """Example cleaning rule for town names.
 
