@@ -205,12 +205,14 @@ def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     words link with nothing.  Rows that repeat a doc_id are expected to repeat
     its text; a null doc_id is left alone in a component of null.
     """
-    facts = stage(describe(docs, words, percent), "ngram-sets")
+    described, described_path = write_stage(describe(docs, words, percent), "ngram-sets")
+    facts = stage(described.drop("signatures"), "ngram-facts")
     # Documents with the same set are one from here on.
     filled = facts.where("n_shingles > 0 AND doc_id IS NOT NULL")
     sets = stage(filled.groupBy("same_a", "same_b").agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies")), "ngram-same")
-    first = facts.join(sets.select(F.col("set_id").alias("doc_id")), "doc_id", "left_semi")
+    first = described.join(sets.select(F.col("set_id").alias("doc_id")), "doc_id", "left_semi")
     entries, entries_path = write_stage(first.select("doc_id", F.explode("signatures").alias("signature")), "ngram-entries")
+    remove_stage(docs.sparkSession, described_path)  # the signatures are in the entries now
     counts = entries.groupBy("signature").agg(F.count("*").alias("n")).where("n > 1")
     shared = stage(entries.join(stage(counts, "ngram-counts"), "signature").select("signature", "doc_id"), "ngram-shared")
     remove_stage(docs.sparkSession, entries_path)  # by far the largest table here, and most of it met nothing
