@@ -16,6 +16,8 @@ BLOCKS = 1024
 BROADCAST_IDS = 2_000_000
 #: Bytes of rows that a Python worker is handed at once; a longer row comes alone.
 BATCH_BYTES = "4m"
+#: Spark's setting to delete the shuffle files of a query when it ends, not when the driver next collects garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,10 +49,19 @@ def stage(df: DataFrame, name: str) -> DataFrame:
 
 
 def write_stage(df: DataFrame, name: str) -> tuple[DataFrame, str]:
-    """What ``stage`` returns, and the new folder that holds it, for ``remove_stage``."""
-    path = state_path(df.sparkSession, "corpus", f"{name}-{new_version()}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path), path
+    """What ``stage`` returns, and the new folder that holds it, for ``remove_stage``.
+
+    Nothing reads the shuffle files of the write again, so they are deleted with its end.
+    """
+    spark = df.sparkSession
+    path = state_path(spark, "corpus", f"{name}-{new_version()}")
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path), path
 
 
 def remove_stage(spark: SparkSession, path: str) -> None:
