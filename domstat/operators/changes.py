@@ -14,6 +14,7 @@ changes very often is pre-aggregated before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -141,43 +142,82 @@ def change_activity_by_region(changes: DataFrame) -> DataFrame:
     return distinct_changes(named).groupBy("change_date", "region").agg(F.count(F.lit(1)).alias("n_changes"))
 
 
+def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """Rows sorted by ``keys``, many groups at a time and none of them cut."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        changed = (batch[keys].to_numpy()[1:] != batch[keys].to_numpy()[:-1]).any(axis=1)
+        ends = np.flatnonzero(changed) + 1
+        if len(ends):  # the last group may go on in the next batch
+            yield pd.concat([*held, batch.iloc[: ends[-1]]], ignore_index=True)
+            held = [batch.iloc[ends[-1] :]]
+        elif len(batch):
+            held.append(batch)
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
+def later_and_smaller(group: np.ndarray, rank: np.ndarray, value: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Per row, the weight of the rows of its group with a greater rank and a smaller value.
+
+    Of two different ranks, the greater has a one at the first bit in which they differ.
+    So each bit compares the rows whose higher bits agree, sorted by value once.
+    """
+    total = np.zeros(len(rank), np.int64)
+    by_value = np.lexsort((rank, value))
+    for bit in range(int(rank.max()).bit_length()):
+        block = group * ((int(rank.max()) >> bit) + 1) + (rank >> (bit + 1))
+        rows = by_value[np.argsort(block[by_value], kind="stable")]
+        later = (rank[rows] >> bit) & 1
+        passed = np.cumsum(later * weight[rows])
+        first = np.diff(block[rows], prepend=-1) != 0
+        before = np.maximum.accumulate(np.where(first, passed - later * weight[rows], 0))
+        total[rows] += np.where(later == 1, 0, passed - before)
+    return total
+
+
+def count_overtaking(df: DataFrame, keys: list[str], order: list[str], arrival: str, weight: str) -> DataFrame:
+    """Rows of ``df`` that later ones with equal ``keys`` overtake, with the weight of these in ``n_overtaking``.
+
+    A row is later if it is greater in ``order``, and overtakes if its ``arrival`` is smaller.
+    All columns are whole numbers without nulls.  Many groups are counted at once, as most are tiny.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in whole_groups(batches, keys):
+            new_group = (np.diff(rows[keys].to_numpy(), axis=0) != 0).any(axis=1)
+            new_place = new_group | (np.diff(rows[order].to_numpy(), axis=0) != 0).any(axis=1)
+            group, place = (np.concatenate([[0], np.cumsum(new)]) for new in (new_group, new_place))
+            rank = place - place[np.searchsorted(group, group)]
+            n = later_and_smaller(group, rank, rows[arrival].to_numpy(), rows[weight].to_numpy())
+            yield rows.assign(n_overtaking=n)[n > 0]
+
+    schema = ", ".join(f"{c} bigint" for c in [*df.columns, "n_overtaking"])
+    return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInPandas(count, schema)
+
+
 def out_of_order_changes(changes: DataFrame) -> DataFrame:
     """Changes overtaken in arrival by a later change of the same house.
 
-    Counting, per change, the later changes that arrived earlier is a
-    per-house inversion count.  Spark groups the changes by house and each
-    group is swept once in ``O(k log k)`` inside a pandas task.
+    A house may have very many changes, so they are never all in one group.  A
+    change is compared with later ones of its UTC day, then with those of later days that
+    arrived on the same day as it did.  For those that also arrived on an earlier day, the
+    numbers of changes per pair of days are enough.
     """
-
-    def count_overtaking(pdf: pd.DataFrame) -> pd.DataFrame:
-        # Order the house's changes by (changed_at, change_id), then sweep
-        # from the end with a Fenwick tree over arrival ranks, counting for
-        # each change the later ones that arrived strictly earlier.  Kept
-        # self-contained so that it ships to Python workers by value.
-        pdf = pdf.sort_values(["changed_at", "change_id"], kind="mergesort")
-        recv = pdf["received_at"].to_numpy()
-        ranks = np.searchsorted(np.unique(recv), recv) + 1
-        tree = np.zeros(len(ranks) + 1, dtype=np.int64)
-        counts = np.zeros(len(ranks), dtype=np.int64)
-        for i in range(len(ranks) - 1, -1, -1):
-            r = int(ranks[i]) - 1
-            total = 0
-            while r > 0:
-                total += tree[r]
-                r -= r & -r
-            counts[i] = total
-            r = int(ranks[i])
-            while r < len(tree):
-                tree[r] += 1
-                r += r & -r
-        out = pdf[["change_id", "house_id"]].copy()
-        out["n_overtaking"] = counts
-        return out[out["n_overtaking"] > 0]
-
-    distinct = distinct_changes(changes.select("change_id", "house_id", "changed_at", "received_at"))
-    return distinct.groupBy("house_id").applyInPandas(
-        count_overtaking, schema="change_id bigint, house_id bigint, n_overtaking bigint"
+    day = F.lit(86_400_000_000)
+    distinct = (
+        distinct_changes(changes.select("change_id", "house_id", "changed_at", "received_at"))
+        .where("house_id IS NOT NULL")
+        .select("change_id", "house_id", F.unix_micros("changed_at").alias("changed"), F.unix_micros("received_at").alias("received"))
+        .withColumns({"day": F.floor(F.col("changed") / day), "received_day": F.floor(F.col("received") / day), "n": F.lit(1).cast("bigint")})
     )
+    same_day = count_overtaking(distinct, ["house_id", "day"], ["changed", "change_id"], "received", "n")
+    same_arrival = count_overtaking(distinct, ["house_id", "received_day"], ["day"], "received", "n")
+    days = ["house_id", "day", "received_day"]
+    per_days = distinct.groupBy(*days).agg(F.count(F.lit(1)).alias("n"))
+    earlier = count_overtaking(per_days, ["house_id"], ["day"], "received_day", "n").drop("n")
+    found = [df.select("change_id", "house_id", "n_overtaking") for df in (same_day, same_arrival, distinct.join(earlier, days))]
+    return reduce(DataFrame.union, found).groupBy("change_id", "house_id").agg(F.sum("n_overtaking").alias("n_overtaking"))
 
 
 def changes_per_hour(changes: DataFrame, max_lateness: str = ONE_DAY) -> DataFrame:

@@ -77,6 +77,31 @@ def test_overtaking_matches_pairwise_count(spark):
     assert got == want
 
 
+def test_overtaking_in_a_busy_house_and_many_small_ones(spark):
+    import random
+
+    rnd = random.Random(6)
+    rows = []
+    for cid in range(1, 4001):  # house 0 has a quarter of all changes, over many days and with equal times
+        changed = at(rnd.randint(0, 400))
+        house = 0 if cid % 4 == 0 else rnd.randint(1, 1500)
+        rows.append((cid, house, "update", changed, changed + timedelta(hours=rnd.choice([-3, 0, 0, 1, 30, 200])), "s", record()))
+    want = {}
+    for a in rows:
+        n = sum(b[1] == a[1] and (b[3], b[0]) > (a[3], a[0]) and b[4] < a[4] for b in rows)
+        if n:
+            want[a[0]] = (a[1], n)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)  # groups span batches
+    try:
+        found = changes.out_of_order_changes(feed(spark, rows + rows[:500]))
+        got = {r.change_id: (r.house_id, r.n_overtaking) for r in found.collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == want
+    # a call of Python for each house would take most of the time
+    assert "FlatMapGroupsInPandas" not in found._jdf.queryExecution().toString()
+
+
 def test_apply_changes(spark):
     base_rows = [
         (1, 55.0, 37.0, "10", "100", "Р", "Т", "a", "fa", "7", "d", "1970"),
