@@ -148,7 +148,8 @@ def test_near_copies(docs, corpus, words, percent):
 
 def test_compact_windows_hold_every_passage_once():
     hashes = np.random.default_rng(2).integers(0, 40, 60).astype(np.uint64)  # with ties
-    windows = passages.compact_windows(hashes, 7)
+    found = passages.compact_windows(np.pad(hashes, 1), np.array([0, 61]), 7)  # with a gap on either side
+    windows = list(zip(*[(places - 1).tolist() for places in found]))
     for start in range(60):
         for end in range(start + 7, 61):
             least = start + int(hashes[start:end].argmin())
